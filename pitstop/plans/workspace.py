@@ -11,6 +11,8 @@ and a rerun of a job replaces exactly what its previous run wrote.
 from __future__ import annotations
 
 import hashlib
+import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -18,11 +20,20 @@ from pitstop.sources.tables import load_source
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session."""
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
+    """The shared checkpoint folder named by the session.
+
+    On a cluster it must be set (``spark.checkpoint.dir``).  A local-mode
+    session runs on one machine, so there, and only there, an unset folder is
+    replaced by a fresh temporary one.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if d:
+        return d
+    if not sc.master.startswith("local"):
         raise RuntimeError("no shared folder: set spark.checkpoint.dir (or pitstop.store.root)")
-    return d
+    sc.setCheckpointDir(os.path.join(tempfile.mkdtemp(prefix="pitstop-"), "checkpoints"))
+    return sc.getCheckpointDir()
 
 
 def store_root(spark: SparkSession, tables_dir: str, job: str) -> str:
