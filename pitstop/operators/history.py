@@ -37,7 +37,7 @@ from pitstop.operators.entities import (
     prior_order_stats,
     with_envelope,
 )
-from pitstop.operators.orders import order_versions
+from pitstop.operators.orders import current_orders, order_versions
 
 SUM = "decimal(38,2)"
 MONEY_SUM = "decimal(28,2)"
@@ -48,12 +48,18 @@ def _ceil_date(ts: Column) -> Column:
     return F.date_add(F.to_date(ts - F.expr("INTERVAL '0.000001' SECOND")), 1)
 
 
-def version_intervals(orders: DataFrame, cut_hours: int = 2) -> DataFrame:
+def version_intervals(orders: DataFrame, cut_hours: int = 2, final_knowledge: bool = False) -> DataFrame:
     """Order versions with ``_from`` and ``_to``: the snapshot dates that see them.
 
     A version is the known state of its order for snapshot dates in
-    ``[_from, _to)``; ``_to`` is NULL for a version never superseded.
+    ``[_from, _to)``; ``_to`` is NULL for a version never superseded.  With
+    ``final_knowledge`` every date sees each order's latest version, as if
+    all loads, late ones included, had arrived before the first run.
     """
+    if final_knowledge:
+        return current_orders(orders).withColumn("_from", date_lit("0001-01-01")).withColumn(
+            "_to", F.lit(None).cast("date")
+        )
     off = F.expr(f"INTERVAL {int(cut_hours)} HOURS")
     v = order_versions(orders)
     return v.withColumn("_from", _ceil_date(F.col("loaded_at") - off)).withColumn(
@@ -107,6 +113,7 @@ def shopper_backfill(
     version: str = "v1",
     grid: DataFrame | None = None,
     cut_hours: int = 2,
+    final_knowledge: bool = False,
 ) -> DataFrame:
     """Daily shopper snapshots for every date in ``[start, end]``.
 
@@ -120,7 +127,7 @@ def shopper_backfill(
     """
     lo_d, hi_d = _bounds(start, end)
     o = orders.select("order_id", "shopper_uuid", "created_at", "order_value", "loaded_at")
-    v = version_intervals(o, cut_hours).where(F.col("created_at").isNotNull())
+    v = version_intervals(o, cut_hours, final_knowledge).where(F.col("created_at").isNotNull())
     c = F.to_date("created_at")
     val = F.col("order_value").cast(MONEY_SUM)
     lo = F.greatest(F.col("_from"), F.date_add(c, 1), lo_d)

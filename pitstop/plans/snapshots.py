@@ -12,7 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitstop.functions.dates import date_lit
 from pitstop.operators.entities import merchant_features, order_features, shopper_features
+from pitstop.operators.history import merchant_backfill, shopper_backfill
 from pitstop.operators.orders import current_orders, orders_as_known_at
 from pitstop.plans.workspace import Tables, store_root
 from pitstop.sources import store
@@ -46,6 +48,33 @@ def build_order_snapshot(t: Tables, as_of: str, run_ts: str | None = None) -> Da
     return order_features(orders_as_known_at(t.fact_orders, run_ts), as_of, run_ts)
 
 
+def own_run_ts(cut_hours: int = 2):
+    """Each row's own run time: its snapshot date plus the refresh hour."""
+    return F.col("snapshot_date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(cut_hours))
+
+
+def shopper_snapshots_for_dates(t: Tables, dates: list[str], cut_hours: int = 2) -> DataFrame:
+    """Shopper snapshots for several dates, each as its own 02:00 run built it.
+
+    One pass over the order history serves all dates; ``created_at`` is each
+    date's own run time.
+    """
+    grid = t.dim_shoppers.select("uuid", F.explode(F.array(*[date_lit(d) for d in dates])).alias("snapshot_date"))
+    return shopper_backfill(
+        t.dim_shoppers, t.fact_orders, min(dates), max(dates), own_run_ts(cut_hours), grid=grid, cut_hours=cut_hours
+    )
+
+
+def merchant_snapshots_for_dates(t: Tables, dates: list[str], cut_hours: int = 2) -> DataFrame:
+    """Merchant snapshots for several dates, each as its own 02:00 run built it."""
+    grid = t.dim_merchants.select(
+        "merchant_id", F.explode(F.array(*[date_lit(d) for d in dates])).alias("snapshot_date")
+    )
+    return merchant_backfill(
+        t.dim_merchants, t.fact_orders, min(dates), max(dates), own_run_ts(cut_hours), grid=grid, cut_hours=cut_hours
+    )
+
+
 def _store_and_read(spark: SparkSession, df: DataFrame, root: str, entity: str, as_of: str) -> DataFrame:
     store.write_snapshot(df, root, entity)
     return store.read_snapshots(spark, root, entity, as_of, as_of)
