@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
@@ -15,7 +16,7 @@ def norm_tag(c: Column) -> Column:
     return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def fold_text(s: pd.Series) -> pd.Series:
     """Unicode NFC normalisation then full case folding (Arrow-batched).
 
