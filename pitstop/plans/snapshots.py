@@ -238,3 +238,53 @@ QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC) = 1
 """
 
 ORDERS_STATE_AS_KNOWN_AT_SQL = KNOWN_ORDERS_SQL.format(run_ts="2025-07-01 02:00:00")
+
+
+def _state_paths(root: str, as_of: str) -> tuple[str, str]:
+    return (f"{root}/state/orders_known/run_date={as_of}", f"{root}/state/shopper_daily/run_date={as_of}")
+
+
+def refresh_shopper_state(spark: SparkSession, tables_dir: str, root: str, as_of: str) -> bool:
+    """Bring the kept state to ``as_of``; return True if it was advanced incrementally.
+
+    Uses the previous day's state when it exists (only loads since its run
+    are read) and otherwise rebuilds the state from the full load history.
+    Each date's state is written once under its own folder, so a rerun after
+    a stop simply rewrites the same date.
+    """
+    from pitstop.operators.incremental import KNOWN_COLUMNS, advance_days, advance_known, shopper_days
+    from pitstop.sources import fs
+
+    t = Tables(spark, tables_dir)
+    prev = (dt.date.fromisoformat(as_of) - dt.timedelta(days=1)).isoformat()
+    pk, pd_ = _state_paths(root, prev)
+    nk, nd = _state_paths(root, as_of)
+    incremental = fs.exists(spark, f"{pk}/_SUCCESS") and fs.exists(spark, f"{pd_}/_SUCCESS")
+    if incremental:
+        known_next, touched = advance_known(spark.read.parquet(pk), t.fact_orders, run_ts_for(prev), run_ts_for(as_of))
+        known_next.write.mode("overwrite").parquet(nk)
+        advance_days(spark.read.parquet(pd_), spark.read.parquet(nk), touched).write.mode("overwrite").parquet(nd)
+    else:
+        orders_as_known_at(t.fact_orders, run_ts_for(as_of)).select(*KNOWN_COLUMNS).write.mode("overwrite").parquet(nk)
+        shopper_days(spark.read.parquet(nk)).write.mode("overwrite").parquet(nd)
+    return incremental
+
+
+def incremental_snapshot_refresh(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Today's shopper snapshot by updating yesterday's state with the loads since its run.
+
+    The first run for a store finds no state and rebuilds yesterday's from
+    history; today's is then advanced incrementally and stored.
+    """
+    from pitstop.operators.incremental import snapshot_from_days
+
+    root = store_root(spark, tables_dir, "incremental_snapshot_refresh")
+    prev = (dt.date.fromisoformat(as_of) - dt.timedelta(days=1)).isoformat()
+    refresh_shopper_state(spark, tables_dir, root, prev)
+    refresh_shopper_state(spark, tables_dir, root, as_of)
+    daily = spark.read.parquet(_state_paths(root, as_of)[1])
+    snap = snapshot_from_days(Tables(spark, tables_dir).dim_shoppers, daily, as_of, run_ts_for(as_of))
+    return _store_and_read(spark, snap, root, "shopper", as_of)
+
+
+INCREMENTAL_SNAPSHOT_REFRESH_SQL = SHOPPER_FEATURE_SNAPSHOT_SQL
