@@ -57,7 +57,7 @@ def credit_default_model_training(spark: SparkSession, tables_dir: str) -> DataF
     t = Tables(spark, tables_dir)
     ts = build_order_grain_training_set(t, credit_spine(t))
     root = store_root(spark, tables_dir, "credit_default_model_training")
-    return train_and_score(spark, ts, ORDER_GRAIN_FEATURES, "order_id", f"{root}/models/credit_risk")
+    return train_and_score(spark, ts, ORDER_GRAIN_FEATURES, "order_id", f"{root}/models/credit_risk", kind="gbt")
 
 
 def collection_recovery_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,9 +65,26 @@ def collection_recovery_model_training(spark: SparkSession, tables_dir: str) ->
     t = Tables(spark, tables_dir)
     ts = build_case_grain_training_set(t, collection_spine(t))
     root = store_root(spark, tables_dir, "collection_recovery_model_training")
-    return train_and_score(spark, ts, SHOPPER_FEATURES, "case_id", f"{root}/models/debt_collection")
+    return train_and_score(spark, ts, SHOPPER_FEATURES, "case_id", f"{root}/models/debt_collection", kind="gbt")
 
 
 def batch_inference(model_path: str, features: DataFrame, feature_cols: list[str], keys: list[str]) -> DataFrame:
-    """Score every row of a feature table with a saved pipeline model artifact."""
+    """Score every row of a feature table with a saved pipeline model artifact.
+
+    The artifact is any saved Spark ML pipeline ending in a probabilistic
+    classifier (trees included); it runs inside the tasks, so scoring scales
+    with the table and nothing passes through the driver.
+    """
     return score_from(PipelineModel.load(model_path), features, feature_cols, keys)
+
+
+def shopper_batch_inference(spark: SparkSession, tables_dir: str, model_path: str, as_of: str = "2025-07-01") -> DataFrame:
+    """Score the day's shopper snapshot with a supplied model artifact and store the scores."""
+    from pitstop.plans.snapshots import build_shopper_snapshot
+
+    root = store_root(spark, tables_dir, "opaque_model_batch_inference")
+    snap = build_shopper_snapshot(Tables(spark, tables_dir), as_of)
+    scores = batch_inference(model_path, snap, SHOPPER_FEATURES, ["entity_id", "snapshot_date"])
+    path = f"{root}/scores/artifact/snapshot_date={as_of}"
+    scores.drop("snapshot_date").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("entity_id", F.lit(as_of).cast("date").alias("snapshot_date"), "score")
