@@ -1,68 +1,117 @@
-"""Windowed order-stream aggregates with a lateness limit.
+"""Windowed order-stream aggregates with an exact lateness rule.
 
-The order stream carries ``timestamp_ntz`` event times; watermarks need a
-zoned timestamp, so event time is re-based as UTC micros (independent of the
-session zone) and day and hour windows fall on calendar boundaries.
+Semantics (shared with :mod:`pitstop.streaming.replay`): rows without an
+event time are dropped; only the first-arrived row of each order counts; the
+watermark for a micro-batch is the greatest event time seen in earlier
+batches minus the lateness limit, and a row whose window ends at or before
+it is dropped.
 
-Semantics shared with :mod:`pitstop.streaming.replay`: rows without an event
-time are dropped; only the first-arrived row of each order counts; the
-watermark is the greatest event time seen in earlier batches minus the
-lateness limit, and a row whose window ends at or before it is dropped.
+Spark's built-in watermark only promises that late rows *may* be dropped,
+so the rule is applied explicitly in ``foreachBatch``.  State lives beside
+the output and every write is keyed by batch id:
+
+``maxima/batch_id=N``  the batch's greatest event time (one row)
+``seen``               first-arrived order ids with their batch (bucketed silver table)
+``counts/batch_id=N``  the batch's contribution per (key, window)
+
+A replayed batch recomputes and overwrites exactly its own partitions, so a
+restart after a stop neither loses nor doubles anything.  The result is the
+sum of contributions; a window is final once the watermark passes its end.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitstop.functions.dates import micros
+from pitstop.operators.orders import latest_per_key
+from pitstop.sources import fs, silver
+
+
+def _window_bounds(unit: str) -> tuple[Column, Column]:
+    start = F.date_trunc(unit, F.col("created_at")).cast("timestamp_ntz")
+    step = F.expr("INTERVAL 1 DAY") if unit == "day" else F.expr("INTERVAL 1 HOUR")
+    return start, start + step
+
+
+def windowed_counts_stream(
+    spark: SparkSession,
+    stream: DataFrame,
+    state_path: str,
+    key: str,
+    unit: str,
+    measures: Callable[[], list[Column]],
+    lateness_hours: int = 48,
+    buckets: int = 16,
+) -> None:
+    """Run the stream to its end (availableNow), maintaining per-window contributions."""
+    maxima, seen, counts = f"{state_path}/maxima", f"{state_path}/seen", f"{state_path}/counts"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        timed = batch.where(F.col("created_at").isNotNull()).persist()
+        wm = None
+        if fs.exists(spark, maxima):
+            prev = spark.read.parquet(maxima).where(F.col("batch_id") < batch_id).agg(F.max("max_created").alias("m"))
+            wm = prev.select(F.col("m") - F.make_dt_interval(F.lit(0), F.lit(lateness_hours))).collect()[0][0]
+        timed.agg(F.max("created_at").alias("max_created")).write.mode("overwrite").parquet(f"{maxima}/batch_id={batch_id}")
+        firsts = latest_per_key(timed, ["order_id"], [F.col("loaded_at").asc(), F.col("load_id").asc()])
+        if fs.exists(spark, seen):
+            earlier = silver.read_silver(spark, seen).where(F.col("first_batch") < batch_id).select("order_id")
+            firsts = firsts.join(earlier, "order_id", "left_anti")
+        firsts = firsts.persist()
+        silver.upsert(spark, seen, firsts.select("order_id", F.lit(batch_id).cast("long").alias("first_batch")),
+                      "order_id", ["first_batch"], buckets)
+        start, end = _window_bounds(unit)
+        counted = firsts.withColumn("window_start", start)
+        if wm is not None:
+            counted = counted.where(end > F.lit(wm))
+        if key == "merchant_id":
+            counted = counted.where(F.col("merchant_id").isNotNull())
+        part = counted.groupBy(key, "window_start").agg(*measures())
+        part.write.mode("overwrite").parquet(f"{counts}/batch_id={batch_id}")
+        firsts.unpersist()
+        timed.unpersist()
+
+    q = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{state_path}/_checkpoint")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
 
-EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
+def read_windows(spark: SparkSession, state_path: str, key: str, final_only: bool = False, lateness_hours: int = 48) -> DataFrame:
+    """Windows with their summed contributions (optionally only windows already final)."""
+    parts = spark.read.parquet(f"{state_path}/counts")
+    sums = [F.sum(c).alias(c) for c in parts.columns if c not in (key, "window_start", "batch_id")]
+    out = parts.groupBy(key, "window_start").agg(*sums)
+    if final_only:
+        top = spark.read.parquet(f"{state_path}/maxima").agg(F.max("max_created")).collect()[0][0]
+        if top is not None:
+            step = F.expr("INTERVAL 1 DAY") if "day" in state_path else F.expr("INTERVAL 1 HOUR")
+            wm = F.lit(top).cast("timestamp_ntz") - F.make_dt_interval(F.lit(0), F.lit(lateness_hours))
+            out = out.where(F.col("window_start") + step <= wm)
+    return out
 
-def event_time(ts: Column) -> Column:
-    """A ``timestamp_ntz`` re-based as a zoned timestamp at the same UTC instant."""
-    return F.timestamp_micros(micros(ts))
 
+def merchant_risk_measures() -> list[Column]:
+    return [F.count(F.lit(1)).alias("n_orders"), F.count_if(F.col("is_fraud") == 1).alias("n_fraud")]
 
-def ntz_of(ts: Column) -> Column:
-    """Back from a zoned timestamp to its UTC wall time as ``timestamp_ntz``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr(EPOCH_NTZ))
 
+def velocity_measures() -> list[Column]:
+    return [F.count(F.lit(1)).alias("n_orders"), F.sum("order_value").alias("total_value")]
 
-def first_arrivals(stream: DataFrame, lateness: str) -> DataFrame:
-    """Timed rows of each order's first arrival, with a watermark on event time.
 
-    De-duplication runs before the watermark is declared, so a late first
-    arrival still claims its order id and later repeats stay ignored.
-    """
-    s = stream.where(F.col("created_at").isNotNull()).dropDuplicates(["order_id"])
-    return s.withColumn("_event", event_time(F.col("created_at"))).withWatermark("_event", lateness)
+def merchant_daily_risk(spark: SparkSession, stream: DataFrame, state_path: str, lateness_hours: int = 48) -> DataFrame:
+    """Per merchant and calendar day: counted orders and fraud orders."""
+    windowed_counts_stream(spark, stream, state_path, "merchant_id", "day", merchant_risk_measures, lateness_hours)
+    w = read_windows(spark, state_path, "merchant_id")
+    return w.select("merchant_id", F.to_date("window_start").alias("window_start"), "n_orders", "n_fraud")
 
 
-def merchant_daily_risk(stream: DataFrame, lateness: str = "48 hours") -> DataFrame:
-    """Per merchant and calendar day: orders and fraud orders, emitted once final."""
-    s = first_arrivals(stream, lateness).where(F.col("merchant_id").isNotNull())
-    agg = s.groupBy("merchant_id", F.window("_event", "1 day")).agg(
-        F.count(F.lit(1)).alias("n_orders"), F.count_if(F.col("is_fraud") == 1).alias("n_fraud")
+def shopper_velocity(spark: SparkSession, stream: DataFrame, state_path: str, lateness_hours: int = 48, min_orders: int = 3) -> DataFrame:
+    """Shoppers with at least ``min_orders`` counted orders in one clock hour."""
+    windowed_counts_stream(spark, stream, state_path, "shopper_uuid", "hour", velocity_measures, lateness_hours)
+    w = read_windows(spark, state_path, "shopper_uuid")
+    return w.where(F.col("n_orders") >= min_orders).select(
+        "shopper_uuid", "window_start", "n_orders", F.col("total_value").cast("decimal(28,2)").alias("total_value")
     )
-    return agg.select("merchant_id", F.to_date(ntz_of(F.col("window.start"))).alias("window_start"), "n_orders", "n_fraud")
-
-
-def shopper_velocity(stream: DataFrame, lateness: str = "48 hours", min_orders: int = 3) -> DataFrame:
-    """Shoppers with at least ``min_orders`` orders in one clock hour."""
-    s = first_arrivals(stream, lateness)
-    agg = s.groupBy("shopper_uuid", F.window("_event", "1 hour")).agg(
-        F.count(F.lit(1)).alias("n_orders"), F.sum("order_value").alias("total_value")
-    )
-    return agg.where(F.col("n_orders") >= min_orders).select(
-        "shopper_uuid", ntz_of(F.col("window.start")).alias("window_start"), "n_orders",
-        F.col("total_value").cast("decimal(28,2)").alias("total_value"),
-    )
-
-
-def run_append(df: DataFrame, path: str, checkpoint: str) -> None:
-    """Write finalised rows of a windowed stream to a Parquet table, run-once."""
-    q = (df.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start(path))
-    q.awaitTermination()
