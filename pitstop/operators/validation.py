@@ -13,6 +13,11 @@ ORDER_COLUMNS = [
 ]
 
 
+def first_known_created():
+    """An order's event time: ``created_at`` of its earliest load that carries one."""
+    return F.min_by("created_at", F.when(F.col("created_at").isNotNull(), F.col("loaded_at")))
+
+
 def _with_dimension_flags(orders: DataFrame, shoppers: DataFrame, merchants: DataFrame) -> DataFrame:
     """Mark each order row whose shopper or merchant id exists in the dimensions.
 
@@ -39,7 +44,7 @@ def validation_report(orders: DataFrame, shoppers: DataFrame, merchants: DataFra
     per_order = orders.groupBy("order_id").agg(
         F.count_distinct("loaded_at").alias("_versions"),
         F.min("loaded_at").alias("_first"),
-        F.min_by("created_at", "loaded_at").alias("_created"),
+        first_known_created().alias("_created"),
     )
     order_rules = per_order.agg(
         F.count_if(F.col("_versions") > 1).alias("corrected_order"),
@@ -81,7 +86,7 @@ def quarantine_split(current: DataFrame, shoppers: DataFrame, merchants: DataFra
 def first_arrivals(orders: DataFrame) -> DataFrame:
     """Per order: its earliest ``loaded_at`` and the ``created_at`` that load carried."""
     return orders.groupBy("order_id").agg(
-        F.min("loaded_at").alias("first_loaded_at"), F.min_by("created_at", "loaded_at").alias("created_at")
+        F.min("loaded_at").alias("first_loaded_at"), first_known_created().alias("created_at")
     )
 
 

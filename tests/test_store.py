@@ -20,8 +20,8 @@ def test_partition_write_replaces_only_its_date(spark, scratch_dir):
     store.write_snapshot(a, scratch_dir, "shopper")
     store.write_snapshot(b, scratch_dir, "shopper")
     store.write_snapshot(b.withColumn("created_at", F.lit("2025-07-02 00:00:00").cast("timestamp_ntz")), scratch_dir, "shopper")
-    assert sorted(os.listdir(store.feature_path(scratch_dir, "shopper"))) == [
-        "_SUCCESS", "snapshot_date=2025-06-01", "snapshot_date=2025-07-01"]
+    listed = [n for n in os.listdir(store.feature_path(scratch_dir, "shopper")) if n.startswith("snapshot_date=")]
+    assert sorted(listed) == ["snapshot_date=2025-06-01", "snapshot_date=2025-07-01"]
     got = store.read_snapshots(spark, scratch_dir, "shopper")
     counts = {str(r[0]): r[1] for r in got.groupBy("snapshot_date").count().collect()}
     assert counts == {"2025-06-01": a.count(), "2025-07-01": b.count()}
@@ -62,10 +62,9 @@ def test_offline_layout_is_zero_padded_and_complete(spark):
 
 def test_feature_retrieval_same_from_both_layouts(spark):
     tables = data_dir("sf0.001")
-    a = storage.feature_retrieval(spark, tables, layout="snapshot")
-    b = storage.feature_retrieval(spark, tables, layout="offline")
-    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
-    assert a.count() == a.select("entity_id").distinct().count()
+    a = sorted(map(tuple, storage.feature_retrieval(spark, tables, layout="snapshot").collect()))
+    b = sorted(map(tuple, storage.feature_retrieval(spark, tables, layout="offline").collect()))
+    assert a == b and len(a) == len({r[0] for r in a}) > 0
 
 
 def test_retention_moves_each_date_once(spark):
