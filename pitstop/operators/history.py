@@ -141,44 +141,38 @@ def shopper_backfill(
     z = F.lit(0).cast("long")
     zs = F.lit(0).cast(MONEY_SUM)
 
-    def ev(d, n_life, n_val, s_life, n30, s30, n30null, n90):
+    no_ts = F.lit(None).cast("timestamp_ntz")
+
+    def ev(d, n_life, n_val, s_life, n30, s30, n30null, n90, open_max=no_ts, closed_max=no_ts):
         return F.struct(
             d.alias("snapshot_date"), n_life.alias("n_life"), n_val.alias("n_val"), s_life.alias("s_life"),
             n30.alias("n30"), s30.alias("s30"), n30null.alias("n30null"), n90.alias("n90"),
+            open_max.alias("open_max"), closed_max.alias("closed_max"),
         )
 
     live = lo < hi
+    # latest order date: versions current to the end only ever enter, so a
+    # running max is exact; superseded versions are expanded over their dates
+    still_current = F.col("_to").isNull() | (F.col("_to") >= hi_d)
+    created = F.col("created_at")
     events = F.array(
         ev(F.when(live, lo), one, notnull_v, v0, F.when(lo < hi30, one).otherwise(z),
            F.when(lo < hi30, v0).otherwise(zs), F.when(lo < hi30, isnull_v).otherwise(z),
-           F.when(lo < hi90, one).otherwise(z)),
+           F.when(lo < hi90, one).otherwise(z), open_max=F.when(still_current, created)),
         ev(F.when(live & (hi < hi_d), hi), -one, -notnull_v, -v0, z, zs, z, z),
         ev(F.when((lo < hi30) & (hi30 < hi_d), hi30), z, z, zs, -one, -v0, -isnull_v, z),
         ev(F.when((lo < hi90) & (hi90 < hi_d), hi90), z, z, zs, z, zs, z, -one),
     )
-    sums = ["n_life", "n_val", "s_life", "n30", "s30", "n30null", "n90"]
-    deltas = (
-        v.select(F.col("shopper_uuid").alias("uuid"), F.inline(events))
-        .where(F.col("snapshot_date").isNotNull())
-        .withColumn("open_max", F.lit(None).cast("timestamp_ntz"))
-        .withColumn("closed_max", F.lit(None).cast("timestamp_ntz"))
-    )
-    # latest order date: versions current to the end only ever enter, so a
-    # running max is exact; superseded versions are expanded over their dates
-    still_current = F.col("_to").isNull() | (F.col("_to") >= hi_d)
-    entering = v.where(live & still_current).select(
-        F.col("shopper_uuid").alias("uuid"), lo.alias("snapshot_date"),
-        *[F.lit(0).cast(deltas.schema[s].dataType).alias(s) for s in sums],
-        F.col("created_at").alias("open_max"), F.lit(None).cast("timestamp_ntz").alias("closed_max"),
-    )
-    leaving = v.where(live & ~still_current).select(
-        F.col("shopper_uuid").alias("uuid"),
-        F.explode(F.sequence(lo, F.date_sub(hi, 1), F.expr("INTERVAL 1 DAY"))).alias("snapshot_date"),
-        *[F.lit(0).cast(deltas.schema[s].dataType).alias(s) for s in sums],
-        F.lit(None).cast("timestamp_ntz").alias("open_max"), F.col("created_at").alias("closed_max"),
+    is_leaving = live & ~still_current
+    leaving = F.filter(
+        F.transform(F.sequence(lo, F.greatest(lo, F.date_sub(hi, 1)), F.expr("INTERVAL 1 DAY")),
+                    lambda day: ev(day, z, z, zs, z, zs, z, z, closed_max=created)),
+        lambda e: is_leaving,
     )
+    sums = ["n_life", "n_val", "s_life", "n30", "s30", "n30null", "n90"]
     per_day = (
-        deltas.unionByName(entering).unionByName(leaving)
+        v.select(F.col("shopper_uuid").alias("uuid"), F.inline(F.concat(events, leaving)))
+        .where(F.col("snapshot_date").isNotNull())
         .groupBy("uuid", "snapshot_date")
         .agg(*[F.sum(s).alias(s) for s in sums], F.max("open_max").alias("open_max"), F.max("closed_max").alias("closed_max"))
     )
