@@ -77,10 +77,15 @@ def model_evaluation_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
         by_domain.setdefault(DOMAIN_OF_MODEL[r["model_id"]], []).append((r["model_id"], int(r["model_version"])))
     parts = []
     for domain, models in sorted(by_domain.items()):
-        ts, keys = _training_set_for(t, domain)
-        for model_id, version in sorted(models):
-            parts.append(score_table(ts, t.score_models, model_id, version, keys + ["label"]).select(
-                "model_id", "model_version", "score", "label"))
+        # every version of the domain is scored in the same pass over its training set
+        ts, _ = _training_set_for(t, domain)
+        scores = [
+            F.struct(F.lit(model_id).alias("model_id"), F.lit(version).cast("int").alias("model_version"),
+                     logistic_score(ts, model_terms(t.score_models, model_id, version)).alias("score"))
+            for model_id, version in sorted(models)
+        ]
+        parts.append(ts.select("label", F.explode(F.array(*scores)).alias("_s")).select(
+            "_s.model_id", "_s.model_version", "_s.score", "label"))
     scored = parts[0]
     for p in parts[1:]:
         scored = scored.unionByName(p)
