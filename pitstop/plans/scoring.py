@@ -10,7 +10,7 @@ from pitstop.operators.entities import MERCHANT_FEATURES, ORDER_FEATURES, SHOPPE
 from pitstop.operators.orders import orders_as_known_at
 from pitstop.operators.scoring import auc, logistic_score, model_terms, score_psi
 from pitstop.plans import training as _training
-from pitstop.plans.snapshots import AS_OF, SHOPPER_FEATURE_SNAPSHOT_SQL, build_shopper_snapshot
+from pitstop.plans.snapshots import AS_OF, KNOWN_ORDERS_SQL, SHOPPER_FEATURE_SNAPSHOT_SQL, build_shopper_snapshot
 from pitstop.plans.training import (
     ORDER_GRAIN_COLUMNS,
     build_case_grain_training_set,
@@ -153,3 +153,38 @@ SELECT s.model_id, s.model_version, count(*) AS n_rows, count(*) FILTER (WHERE s
 FROM scored s LEFT JOIN pairs USING (model_id, model_version)
 GROUP BY ALL
 """
+
+FRAUD_DAILY_SCORING_SQL = f"""
+WITH day_orders AS (
+  SELECT order_id, shopper_uuid, merchant_id, created_at AS event_ts, CAST(NULL AS INTEGER) AS label
+  FROM ({KNOWN_ORDERS_SQL.format(run_ts="2025-07-01 02:00:00")})
+  WHERE created_at >= TIMESTAMP '2025-06-30' AND created_at < TIMESTAMP '2025-07-01')
+SELECT r.order_id, r.shopper_uuid, r.merchant_id, r.event_ts AS created_at,
+       1 / (1 + exp(-sum(CASE WHEN m.term = '(intercept)' THEN m.weight
+                              ELSE m.weight * {_term_value('r', _NUMERIC_ORDER_GRAIN)} END))) AS score
+FROM ({_training._order_grain_sql("SELECT * FROM day_orders")}) r
+JOIN (SELECT DISTINCT * FROM score_models) m ON m.model_id = 'fraud_lr' AND m.model_version = 2
+GROUP BY r.order_id, r.shopper_uuid, r.merchant_id, r.event_ts
+"""
+
+SCORE_DISTRIBUTION_DRIFT_SQL = f"""
+WITH scored AS (
+  SELECT r.order_id, r.event_ts,
+         1 / (1 + exp(-sum(CASE WHEN m.term = '(intercept)' THEN m.weight
+                                ELSE m.weight * {_term_value('r', _NUMERIC_ORDER_GRAIN)} END))) AS score
+  FROM ({_training.FRAUD_TRAINING_SET_SQL}) r
+  JOIN (SELECT DISTINCT * FROM score_models) m ON m.model_id = 'fraud_lr' AND m.model_version = 2
+  GROUP BY r.order_id, r.event_ts),
+b AS (SELECT CAST(date_trunc('month', event_ts) AS DATE) AS event_month, score,
+             CAST(least(floor(score * 10), 9) AS INTEGER) AS bin FROM scored),
+per AS (SELECT event_month, count(*) AS n_rows, avg(score) AS mean_score FROM b GROUP BY event_month),
+grid AS (SELECT event_month, n_rows, unnest(range(0, 10)) AS bin FROM per),
+counts AS (SELECT event_month, bin, count(*) AS k FROM b GROUP BY event_month, bin),
+shares AS (SELECT g.event_month, g.bin,
+                  CASE WHEN coalesce(c.k, 0) = 0 THEN 0.0001 ELSE c.k / g.n_rows END AS p
+           FROM grid g LEFT JOIN counts c ON c.event_month IS NOT DISTINCT FROM g.event_month AND c.bin = g.bin),
+base AS (SELECT bin, p AS pb FROM shares WHERE event_month = DATE '2025-01-01'),
+psi AS (SELECT event_month, sum((p - pb) * ln(p / pb)) AS psi FROM shares JOIN base USING (bin) GROUP BY event_month)
+SELECT per.event_month, per.n_rows, per.mean_score, psi.psi
+FROM per LEFT JOIN psi ON psi.event_month IS NOT DISTINCT FROM per.event_month
+"""
