@@ -84,3 +84,12 @@ def test_landing_parsers(spark):
 def test_text_folding_law():
     # made-up phrases: composed and decomposed accents, sharp s
     assert fold_literal("Café STRASSE") == fold_literal("Café straße")
+
+
+def test_psi_keeps_features_without_values(spark):
+    b = spark.createDataFrame([(1.0, None), (2.0, None)], "v double, empty double")
+    c = spark.createDataFrame([(1.5, None)], "v double, empty double")
+    got = {r.feature: r for r in population_stability(b, c, ["v", "empty"]).collect()}
+    assert set(got) == {"v", "empty"}
+    assert got["empty"].psi is None and got["empty"].n_base == 0 and got["empty"].n_current == 0
+    assert got["v"].n_base == 2 and got["v"].n_current == 1
