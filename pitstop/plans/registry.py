@@ -19,6 +19,8 @@ from pitstop.operators.catalog import (
 from pitstop.operators.entities import FEATURES
 from pitstop.plans.snapshots import (
     AS_OF,
+    MERCHANT_FEATURE_SNAPSHOT_SQL,
+    ORDER_FEATURE_SNAPSHOT_SQL,
     SHOPPER_FEATURE_SNAPSHOT_SQL,
     build_merchant_snapshot,
     build_order_snapshot,
@@ -130,3 +132,21 @@ SELECT s.entity_id, s.snapshot_date, s.feature_version, s.created_at,
        CASE WHEN d.email IS NOT NULL THEN sha256('sx-2025' || lower(trim(d.email))) END AS shopper_email
 FROM s LEFT JOIN dim_shoppers d ON d.uuid = s.entity_id
 """
+
+_STORED_TYPES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{entity}' AS entity, column_name, column_type FROM (DESCRIBE ({sql}))"
+    for entity, sql in (("shopper", SHOPPER_FEATURE_SNAPSHOT_SQL), ("merchant", MERCHANT_FEATURE_SNAPSHOT_SQL),
+                        ("order", ORDER_FEATURE_SNAPSHOT_SQL))
+)
+
+SNAPSHOT_SCHEMA_CHECK_SQL = f"""
+WITH cols AS ({_STORED_TYPES_SQL}),
+st AS (SELECT entity, column_name,
+              CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' ELSE lower(column_type) END
+                AS stored_type
+       FROM cols)
+SELECT f.feature_name, f.entity, f.data_type AS declared_type, st.stored_type,
+       coalesce(CASE WHEN f.data_type = 'long' THEN 'bigint' ELSE f.data_type END = st.stored_type, false) AS match
+FROM feature_metadata f LEFT JOIN st ON st.entity = f.entity AND st.column_name = f.feature_name
+WHERE f.status = 'active' AND f.feature_version = 'v1'
+"""
