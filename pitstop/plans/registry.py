@@ -150,3 +150,22 @@ SELECT f.feature_name, f.entity, f.data_type AS declared_type, st.stored_type,
 FROM feature_metadata f LEFT JOIN st ON st.entity = f.entity AND st.column_name = f.feature_name
 WHERE f.status = 'active' AND f.feature_version = 'v1'
 """
+
+_SNAPSHOT_SQL_OF = {"shopper": SHOPPER_FEATURE_SNAPSHOT_SQL, "merchant": MERCHANT_FEATURE_SNAPSHOT_SQL,
+                    "order": ORDER_FEATURE_SNAPSHOT_SQL}
+
+_COVERAGE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{entity}' AS entity, '{f}' AS feature_name, CAST(count({f}) AS DOUBLE) / count(*) AS coverage FROM {entity}_snap"
+    for entity in _SNAPSHOT_SQL_OF for f in FEATURES[entity]
+)
+
+FEATURE_CATALOG_SQL = f"""
+WITH {", ".join(f"{e}_snap AS ({sql})" for e, sql in _SNAPSHOT_SQL_OF.items())},
+cov AS ({_COVERAGE_SQL})
+SELECT f.feature_name, f.feature_version, f.entity, f.data_type, f.owner, f.status, f.description,
+       list_sort(list_distinct(list_filter(list_transform(f.tags, lambda t: lower(trim(t))), lambda t: t <> ''))) AS tags,
+       list_sort(list_distinct(f.domains)) AS domains,
+       CAST(len(list_distinct(f.domains)) AS INTEGER) AS n_domains,
+       CASE WHEN f.feature_version = 'v1' THEN cov.coverage END AS coverage
+FROM feature_metadata f LEFT JOIN cov ON cov.entity = f.entity AND cov.feature_name = f.feature_name
+"""
