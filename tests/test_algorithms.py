@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 import random
+import unicodedata
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from pitstop.operators.catalog import search_descriptions
 from pitstop.operators.quality import approx_quantiles, population_stability
 from pitstop.operators.scoring import auc
 from pitstop.operators.validation import approx_distinct_shoppers
@@ -93,3 +95,20 @@ def test_psi_keeps_features_without_values(spark):
     assert set(got) == {"v", "empty"}
     assert got["empty"].psi is None and got["empty"].n_base == 0 and got["empty"].n_current == 0
     assert got["v"].n_base == 2 and got["v"].n_current == 1
+
+
+def test_description_search_ignores_case_and_unicode_form(spark):
+    composed = "Dépense totale sur 30 jours"
+    decomposed = unicodedata.normalize("NFD", composed)
+    rows = [
+        ("a", "v1", composed),
+        ("b", "v1", decomposed.upper()),
+        ("c", "v1", "Straße spend"),  # folds to "strasse spend"
+        ("d", "v1", None),
+        ("e", "v1", "order count"),
+    ]
+    md = spark.createDataFrame(rows, "feature_name string, feature_version string, description string")
+    got = {r.feature_name: r.description for r in search_descriptions(md, "DÉPENSE").collect()}
+    assert got == {"a": composed, "b": decomposed.upper()}
+    assert {r.feature_name for r in search_descriptions(md, "STRASSE").collect()} == {"c"}
+    assert {r.feature_name for r in search_descriptions(md, unicodedata.normalize("NFD", "dépense")).collect()} == {"a", "b"}
