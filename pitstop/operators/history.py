@@ -164,8 +164,10 @@ def shopper_backfill(
         ev(F.when((lo < hi90) & (hi90 < hi_d), hi90), z, z, zs, z, zs, z, -one),
     )
     is_leaving = live & ~still_current
+    # only superseded versions are expanded; other rows build a one-day list that is dropped
+    last_day = F.when(is_leaving, F.greatest(lo, F.date_sub(hi, 1))).otherwise(lo)
     leaving = F.filter(
-        F.transform(F.sequence(lo, F.greatest(lo, F.date_sub(hi, 1)), F.expr("INTERVAL 1 DAY")),
+        F.transform(F.sequence(lo, last_day, F.expr("INTERVAL 1 DAY")),
                     lambda day: ev(day, z, z, zs, z, zs, z, z, closed_max=created)),
         lambda e: is_leaving,
     )
