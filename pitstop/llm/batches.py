@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
+from itertools import chain, filterfalse
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,3 +28,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLI
 def texts_of(batch: pa.RecordBatch, column: str) -> list[str]:
     """The texts of a column; null reads as empty."""
     return [t or "" for t in batch.column(column).to_pylist()]
+
+
+def unknown(words: Iterable[list[str]], known: Container[str]) -> set[str]:
+    """The distinct words of many texts that are not known yet."""
+    return set(filterfalse(known.__contains__, chain.from_iterable(words)))

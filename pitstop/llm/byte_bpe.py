@@ -24,12 +24,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitstop.llm.batches import text_slices, texts_of
+from pitstop.llm.batches import text_slices, texts_of, unknown
 
 # The split pattern that goes with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CACHED_PIECES = 600_000
+CACHED_PIECES = 1_000_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -48,38 +48,46 @@ class MergeReplay:
     def __init__(self, path: str, pattern: str = PATTERN):
         self.tokens = read_ranks(path)
         self.ranks = {t: i for i, t in enumerate(self.tokens) if t}
-        self.single = [self.ranks.get(bytes([b])) for b in range(256)]
+        self.single = np.array([self.ranks[bytes([b])] for b in range(256)])
+        self.two_bytes = np.full((256, 256), -1)
         self.pattern = regex.compile(pattern)
         # Where single spaces separate the words, no match of the pattern crosses the start of one.
         self.uneven = re.compile(r"\s | \s")
         self.by_words = pattern == PATTERN
-        self.pairs: dict[tuple[int, int], int] = {}
+        self.pairs = self._byte_pairs()
         self.known: dict[str, bytes] = {}
 
+    def _byte_pairs(self) -> dict[tuple[int, int], int]:
+        """Ranks of pairs of single bytes, which every new piece starts from."""
+        pairs = {}
+        for token, rank in self.ranks.items():
+            if len(token) == 2:
+                self.two_bytes[token[0], token[1]] = rank
+                pairs[int(self.single[token[0]]), int(self.single[token[1]])] = rank
+        return pairs
+
     def _rank(self, left: int, right: int) -> int:
         """Id of the token that two neighbours merge into, or -1."""
         rank = self.ranks.get(self.tokens[left] + self.tokens[right], -1)
         self.pairs[left, right] = rank
         return rank
 
-    def merge_all(self, pieces: list[bytes]) -> list[list[int]]:
-        """Ids of each piece, all encoded together."""
-        ids: list[int] = []
-        ends = []
-        for piece in pieces:
-            ids += [self.single[b] for b in piece]
-            ids.append(-1)  # no merge crosses it
-            ends.append(len(ids))
+    def merge_all(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of each piece as little-endian 32-bit integers, all pieces encoded together."""
+        data = np.frombuffer(b"".join(pieces), dtype=np.uint8)
+        lengths = np.array([len(p) for p in pieces])
+        # Pieces stand one place apart; no merge crosses the -1 between them.
+        at = np.arange(len(data)) + np.repeat(np.arange(len(pieces)), lengths)
+        first = np.full(len(data) + len(pieces), -1, dtype=np.int64)
+        first[at] = self.single[data]
+        neighbours = np.flatnonzero(np.diff(at) == 1)
+        ranks = self.two_bytes[data[neighbours], data[neighbours + 1]]
+        order = np.argsort(ranks, kind="stable")
+        found, begin = np.unique(ranks[order], return_index=True)
+        places = {r: p.tolist() for r, p in zip(found.tolist(), np.split(at[neighbours[order]], begin[1:])) if r >= 0}
+        ids = first.tolist()
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
         pairs, rank_of = self.pairs, self._rank
-        places: dict[int, list[int]] = {}
-        for i in range(len(ids) - 1):
-            pair = (ids[i], ids[i + 1])
-            rank = pairs.get(pair)
-            if rank is None:
-                rank = pairs[pair] = -1 if -1 in pair else rank_of(*pair)
-            if rank >= 0:
-                places.setdefault(rank, []).append(i)
         order, again = sorted(places), set()
         while order:
             rank = heappop(order)
@@ -102,19 +110,19 @@ class MergeReplay:
                         places[new].append(at)
                     elif new >= 0:
                         again.add(i)  # its word must merge this pair before others of the present rank
-        out, start = [], 0
-        for end in ends:
-            out.append([i for i in ids[start:end - 1] if i >= 0])
-            start = end
+        merged = np.array(ids, dtype="<i4")
+        merged = merged[merged != -2]
+        ends, ids_data = np.flatnonzero(merged == -1).tolist(), merged.tobytes()
+        out = [ids_data[4 * start:4 * end] for start, end in zip([0, *(e + 1 for e in ends)], ends)]
         if again:
-            starts = np.array([0, *ends[:-1]])
+            starts = np.cumsum(lengths + 1) - lengths - 1
             for n in set(np.searchsorted(starts, sorted(again), side="right") - 1):
-                out[n] = self.merge_one(pieces[n])
+                out[n] = np.array(self.merge_one(pieces[n]), dtype="<i4").tobytes()
         return out
 
     def merge_one(self, piece: bytes) -> list[int]:
         """Ids of one piece, the first pair of the lowest rank merged each time."""
-        ids = [self.single[b] for b in piece]
+        ids = self.single[list(piece)].tolist()
         while len(ids) > 1:
             ranks = [self._rank(a, b) for a, b in zip(ids, ids[1:])]
             low = min((r for r in ranks if r >= 0), default=-1)
@@ -135,19 +143,18 @@ class MergeReplay:
     def _learn(self, words: set[str]) -> None:
         if len(self.known) >= CACHED_PIECES:
             self.known.clear()
-            self.pairs.clear()
+            self.pairs = self._byte_pairs()
         parts = {w: self.pattern.findall(w) for w in words}
         pieces = sorted({p for found in parts.values() for p in found})
-        ids = dict(zip(pieces, (np.array(x, dtype="<i4").tobytes() for x in self.merge_all([p.encode() for p in pieces]))))
+        ids = dict(zip(pieces, self.merge_all([p.encode() for p in pieces])))
         for word, found in parts.items():
             self.known[word] = b"".join([ids[p] for p in found])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
         words = [self._words(t) for t in texts]
-        seen = set().union(*words)
-        if new := seen - self.known.keys():
-            self._learn(new if len(self.known) < CACHED_PIECES else seen)
+        if new := unknown(words, self.known):
+            self._learn(new if len(self.known) < CACHED_PIECES else set().union(*words))
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 

@@ -23,11 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitstop.llm.batches import text_slices, texts_of
+from pitstop.llm.batches import text_slices, texts_of, unknown
 from pitstop.llm.stored import StoredTables
 from pitstop.llm.word_bpe import WordTokenizer
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 SHARD_PIECES = 12_000
 LOOSE = 1 / 64  # share of a sequence that may stay empty in the first pass
 
@@ -41,13 +41,11 @@ class _WordIds:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [self.tokenizer.words(t) for t in texts]
-        seen = set().union(*words)
-        if new := list(seen - self.known.keys()):
+        if new := unknown(words, self.known):
             if len(self.known) >= CACHED_WORDS:
                 self.known.clear()
-                new = list(seen)
-            for word, ids in zip(new, self.tokenizer.encode_words(new)):
-                self.known[word] = np.array(ids, dtype="<u4").tobytes()
+                new = set().union(*words)
+            self.known.update(self.tokenizer.encode_words(new))
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 

@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitstop.llm.batches import text_slices, texts_of
+from pitstop.llm.batches import text_slices, texts_of, unknown
 from pitstop.llm.word_bpe import WordTokenizer
 
 CACHED_WORDS = 1_000_000
@@ -135,9 +135,8 @@ class PrefixCounter:
     def steps(self, texts: list[str]) -> list[bytes]:
         """Change of the count at each character of the normalised texts, words one space apart."""
         words = [self.tokenizer.words(t) for t in texts]
-        seen = set().union(*words)
-        if new := seen - self.known.keys():
-            self._learn(new if len(self.known) < CACHED_WORDS else seen)
+        if new := unknown(words, self.known):
+            self._learn(new if len(self.known) < CACHED_WORDS else set().union(*words))
         return [b"\0".join(map(self.known.__getitem__, w)) for w in words]
 
 

@@ -13,8 +13,12 @@ import re
 import unicodedata
 from functools import cached_property
 
+import numpy as np
 from tokenizers import Tokenizer
 
+# Marks that may follow a word's letters; the tokenizer encodes them apart.
+MARKS = ".,;:!?#$%&*()"
+
 # Python separates words at these control characters too, the tokenizer does not.
 _CONTROL = re.compile("[\x1c-\x1f]")
 
@@ -50,6 +54,38 @@ class WordTokenizer:
             return [w for w in re.split(r"[^\S\x1c-\x1f]+", text.lower()) if w]
         return words
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """Ids of single words as the library gives them."""
-        return [e.ids for e in self.library.encode_batch_fast(words, add_special_tokens=False)]
+    @cached_property
+    def _final(self) -> np.ndarray:
+        """Whether a token id ends a word."""
+        end, vocab = self.spec["model"]["end_of_word_suffix"], self.spec["model"]["vocab"]
+        final = np.zeros(max([*vocab.values(), *self.special.values()]) + 1, dtype=bool)
+        final[[i for token, i in vocab.items() if token.endswith(end)]] = True
+        return final
+
+    def _encode_each(self, words: list[str]) -> dict[str, bytes]:
+        found = self.library.encode_batch_fast(words, add_special_tokens=False)
+        return {w: np.array(e.ids, dtype="<u4").tobytes() for w, e in zip(words, found)}
+
+    def _encode_letters(self, words: list[str]) -> dict[str, bytes]:
+        """Encode words of letters only, many in one text: each has exactly one final token."""
+        out: dict[str, bytes] = {}
+        for i in range(0, len(words), 1000):
+            some = words[i:i + 1000]
+            ids = np.array(self.library.encode(" ".join(some), add_special_tokens=False).ids, dtype="<u4")
+            ends = 4 * (np.flatnonzero(self._final[ids]) + 1)
+            if len(ends) != len(some):  # the library sees other letters than Python
+                out |= self._encode_each(some)
+                continue
+            data, ends = ids.tobytes(), ends.tolist()
+            out.update(zip(some, [data[a:b] for a, b in zip([0, *ends], ends)]))
+        return out
+
+    def encode_words(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of single words as the library gives them, as little-endian 32-bit integers."""
+        stems = {w: w.rstrip(MARKS) for w in words}
+        letters = [s for s in set(stems.values()) if s.isalpha()]
+        known = self._encode_letters(letters)
+        ends = {w[len(s):] for w, s in stems.items() if s in known} - {""}
+        known |= self._encode_each([*ends, *(w for w, s in stems.items() if s not in known)])
+        return {w: known[s] + known[w[len(s):]] if s != w and s in known and w not in known else known[w]
+                for w, s in stems.items()}
