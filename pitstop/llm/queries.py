@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pitstop.llm.byte_bpe import decode_ids, encode_texts
 from pitstop.llm.chat_format import format_conversations, loss_text, parse_turns
+from pitstop.llm.embedding_dedup import link_similar_vectors
 from pitstop.llm.exact_dedup import group_equal_texts
 from pitstop.llm.packing import cut_pieces, pack_pieces
 from pitstop.llm.quality import fit_quality_model, score_quality
@@ -87,3 +88,8 @@ def document_quality(spark: SparkSession, tables_dir: str, threshold: float = 0.
     return score_quality(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"),
         (F.col("quality_score") >= threshold).cast("int").alias("predicted"))
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and component of every embedding at a cosine of 0.95 or more."""
+    return link_similar_vectors(_read(spark, tables_dir, "embeddings"), threshold=0.95)
