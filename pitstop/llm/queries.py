@@ -16,6 +16,7 @@ from pitstop.llm.byte_bpe import decode_ids, encode_texts
 from pitstop.llm.chat_format import format_conversations, loss_text, parse_turns
 from pitstop.llm.embedding_dedup import link_similar_vectors
 from pitstop.llm.exact_dedup import group_equal_texts
+from pitstop.llm.minhash_dedup import link_similar_documents
 from pitstop.llm.packing import cut_pieces, pack_pieces
 from pitstop.llm.quality import fit_quality_model, score_quality
 from pitstop.llm.token_counts import count_tokens
@@ -93,3 +94,8 @@ def document_quality(spark: SparkSession, tables_dir: str, threshold: float = 0.
 def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and component of every embedding at a cosine of 0.95 or more."""
     return link_similar_vectors(_read(spark, tables_dir, "embeddings"), threshold=0.95)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Component of every document by shingles of two words at a similarity of 0.8 or more."""
+    return link_similar_documents(_read(spark, tables_dir, "documents"), words=2, percent=80)
