@@ -19,6 +19,7 @@ from pitstop.llm.exact_dedup import group_equal_texts
 from pitstop.llm.minhash_dedup import link_similar_documents
 from pitstop.llm.packing import cut_pieces, pack_pieces
 from pitstop.llm.quality import fit_quality_model, score_quality
+from pitstop.llm.substring_dedup import remove_repeated_words
 from pitstop.llm.token_counts import count_tokens
 from pitstop.sources.tables import table_path
 
@@ -99,3 +100,9 @@ def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Component of every document by shingles of two words at a similarity of 0.8 or more."""
     return link_similar_documents(_read(spark, tables_dir, "documents"), words=2, percent=80)
+
+
+def documents_without_repeated_words(spark: SparkSession, tables_dir: str, window: int = 35) -> DataFrame:
+    """What is left of every document without word sequences that occur elsewhere too."""
+    left = remove_repeated_words(_read(spark, tables_dir, "documents"), window)
+    return left.select("doc_id", "n_words", "n_removed", _sha256(F.col("kept")).alias("kept_sha256"))
