@@ -9,7 +9,7 @@ finds a pair at the threshold with the chosen probability.
 
 Equal vectors are compared once, whatever their number.  Vectors that are
 null, all zero, or hold a null or non-finite component are linked with
-nothing, as are vectors of different lengths.  Each input row gives one result
+nothing, as are vectors without an id and vectors of different lengths.  Each input row gives one result
 row; an id that repeats stands for several vectors with one name.
 """
 
@@ -70,7 +70,7 @@ def link_similar_vectors(vectors: DataFrame, threshold: float = 0.95, recall: fl
     """Return ``id_column``, ``n_links``, ``component_id`` and ``kept`` for each row."""
     tables = StoredTables(vectors.sparkSession, "embedding-dedup")
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
-    usable = (F.size("vector") > 0) & ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) \
+    usable = F.col("id").isNotNull() & (F.size("vector") > 0) & ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) \
         & F.exists("vector", lambda x: x != 0)
     rows = rows.withColumn("vector", F.when(usable, F.col("vector")))
     distinct = tables.save(rows.where("vector IS NOT NULL").groupBy("vector").agg(

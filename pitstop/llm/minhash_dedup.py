@@ -14,7 +14,8 @@ link between different texts is lost to the first.
 Words are the runs of bytes other than ASCII white space, with A-Z lowered.  A
 text of fewer words than a shingle has one shingle, all of it; a null, empty
 or blank text has none and is linked with nothing.  Each input row gives one
-result row; rows that share an id are compared by one of their texts.
+result row; rows that share an id are compared by one of their texts, and a
+row without an id is always kept.
 """
 
 from __future__ import annotations
@@ -152,7 +153,7 @@ def link_similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, i
     tables = StoredTables(docs.sparkSession, "minhash-dedup")
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     sketches = tables.save(_sketch(rows, words, seed))
-    sets = tables.save(sketches.where("n_shingles > 0").groupBy("n_shingles", "mark").agg(
+    sets = tables.save(sketches.where("n_shingles > 0 AND id IS NOT NULL").groupBy("n_shingles", "mark").agg(
         F.min("id").alias("id"), F.min_by(F.struct("bands", "signature"), "id").alias("sketch"))
         .select("id", "n_shingles", "mark", "sketch.bands", "sketch.signature"))
     dealt = sets.select("id", "signature", F.posexplode("bands").alias("band", "hash")) \

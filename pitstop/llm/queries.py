@@ -18,13 +18,15 @@ from pitstop.llm.embedding_dedup import link_similar_vectors
 from pitstop.llm.exact_dedup import group_equal_texts
 from pitstop.llm.minhash_dedup import link_similar_documents
 from pitstop.llm.packing import cut_pieces, pack_pieces
-from pitstop.llm.quality import fit_quality_model, score_quality
+from pitstop.llm.quality import AttentionModel, fit_quality_model, score_quality
 from pitstop.llm.substring_dedup import remove_repeated_words
+from pitstop.llm.suffix_dedup import remove_earlier_strings
 from pitstop.llm.token_counts import count_tokens
 from pitstop.sources.tables import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+GOOD_SCORE = 0.3  # documents below it count as bad
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -65,12 +67,20 @@ def equal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", "carried.text_sha256")
 
 
-def packed_documents(spark: SparkSession, tables_dir: str, capacity: int = 2048) -> DataFrame:
-    """Place of every document's tokens in training sequences of ``capacity`` tokens."""
-    pieces = cut_pieces(_read(spark, tables_dir, "documents"), _tokenizer(WORD_TOKENIZER), capacity)
+def pack(docs: DataFrame, capacity: int = 2048) -> DataFrame:
+    """Cut documents into pieces of at most ``capacity`` tokens and place them in sequences.
+
+    In place of its token ids, a piece has their checksum.
+    """
+    pieces = cut_pieces(docs, _tokenizer(WORD_TOKENIZER), capacity)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of every document's tokens in training sequences."""
+    return pack(_read(spark, tables_dir, "documents"))
+
+
 def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Digests of every conversation and of its loss text, as read back from the rendered text."""
     read = format_conversations(turns).withColumns({
@@ -82,14 +92,22 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
         F.length("formatted").cast("long").alias("formatted_chars"))
 
 
-def document_quality(spark: SparkSession, tables_dir: str, threshold: float = 0.3) -> DataFrame:
+def _held_out(id_column: str = "doc_id") -> Column:
+    """True for the fifth of all ids that no model learns from."""
+    return F.crc32(F.col(id_column).cast("string").cast("binary")) % 5 == 0
+
+
+def quality_model(spark: SparkSession, tables_dir: str, docs: DataFrame) -> AttentionModel:
+    """The quality model that the labels of ``docs`` give, without those held out."""
+    return fit_quality_model(docs, _read(spark, tables_dir, "labels").where(~_held_out()))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document; a fifth of all ids is never learned from."""
-    docs, labels = _read(spark, tables_dir, "documents"), _read(spark, tables_dir, "labels")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    model = fit_quality_model(docs, labels.where(~held_out))
-    return score_quality(docs.select("doc_id", "text"), model).select(
-        "doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"),
-        (F.col("quality_score") >= threshold).cast("int").alias("predicted"))
+    docs = _read(spark, tables_dir, "documents")
+    return score_quality(docs.select("doc_id", "text"), quality_model(spark, tables_dir, docs)).select(
+        "doc_id", _held_out().alias("held_out"), F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= GOOD_SCORE).cast("int").alias("predicted"))
 
 
 def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,3 +124,9 @@ def documents_without_repeated_words(spark: SparkSession, tables_dir: str, windo
     """What is left of every document without word sequences that occur elsewhere too."""
     left = remove_repeated_words(_read(spark, tables_dir, "documents"), window)
     return left.select("doc_id", "n_words", "n_removed", _sha256(F.col("kept")).alias("kept_sha256"))
+
+
+def documents_without_earlier_strings(spark: SparkSession, tables_dir: str, window: int = 50) -> DataFrame:
+    """What is left of every document without byte strings that earlier documents hold."""
+    left = remove_earlier_strings(_read(spark, tables_dir, "documents"), window)
+    return left.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", _sha256(F.col("kept")).alias("kept_sha256"))

@@ -51,7 +51,7 @@ class Units:
 class Block:
     """The documents of one block, in a fixed order, as one buffer."""
 
-    ids: pa.Array
+    docs: pa.Table
     rank: np.ndarray  # ids as numbers; null is the smallest
     texts: list[bytes]
     data: np.ndarray
@@ -62,19 +62,19 @@ class Block:
 
 
 def read_block(docs: pa.Table, units: Units) -> Block:
-    docs = docs.select(["id", "text"]).sort_by([("id", "ascending"), ("text", "ascending")])
+    docs = docs.sort_by([("id", "ascending"), ("text", "ascending")])
     texts = [(t or "").encode("utf-8", "replace") for t in docs.column("text").to_pylist()]
     rank = docs.column("id").fill_null(np.iinfo(np.int64).min).to_numpy()
     if not units.words:
         count = np.array([len(t) for t in texts], dtype=np.int64)
         data = np.frombuffer(b"".join(texts) + bytes(units.inner + 8), dtype=np.uint8)
-        return Block(docs.column("id"), rank, texts, data, np.cumsum(count) - count, count, None, None)
+        return Block(docs, rank, texts, data, np.cumsum(count) - count, count, None, None)
     texts = [b" ".join(t.split()) for t in texts]
     data = np.frombuffer(b" ".join(texts), dtype=np.uint8)
     starts, ends = word_spans(data)
     text_ends = np.cumsum([len(t) + 1 for t in texts])
     count = np.bincount(np.searchsorted(text_ends, starts, side="right"), minlength=len(texts))
-    return Block(docs.column("id"), rank, texts, data, np.cumsum(count) - count, count, starts, ends)
+    return Block(docs, rank, texts, data, np.cumsum(count) - count, count, starts, ends)
 
 
 def _inner_hashes(block: Block, units: Units) -> np.ndarray:
@@ -222,17 +222,23 @@ def windows_of(text: bytes, units: Units) -> list[bytes]:
 
 
 def covered_units(docs: DataFrame, units: Units, find: Callable[[pa.Table], list[tuple[int, int, int, int]]],
-                  finish: Callable[[Block, list[np.ndarray]], pa.Table], schema: str, id_column: str, text_column: str) -> DataFrame:
-    """Call ``finish`` for each block with the units of each document that repeated windows cover.
+                  finish: Callable[[Block, list[np.ndarray]], dict[str, pa.Array]], schema: str, id_column: str, text_column: str,
+                  carry: tuple[str, ...] = ()) -> DataFrame:
+    """Mark the units of each document that repeated windows cover, and return what ``finish`` makes of them.
+
+    The result has the columns ``id``, those of ``schema`` and ``carried``, a
+    struct with the columns of ``docs`` named in ``carry``.
 
     ``find`` gets all strings of some minimisers and returns the repeated
     windows as (block, document, first window, number of windows).
     """
     tables = StoredTables(docs.sparkSession, "shared-windows")
-    docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
     blocks = -(-size // BLOCK_BYTES) + 1
-    docs = docs.withColumn("block", F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(blocks)))
+    key, text = F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")
+    carried = F.struct(*[F.col(f"`{c}`") for c in carry]) if carry else F.lit("")
+    whole = docs.select(key, text, carried.alias("carried"), F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block"))
+    docs = whole.drop("carried") if carry else whole
 
     sent = docs.groupBy("block").applyInArrow(
         lambda d: _send_minimisers(d, units, blocks), "bucket long, block long, hashes binary")
@@ -265,6 +271,9 @@ def covered_units(docs: DataFrame, units: Units, find: Callable[[pa.Table], list
             np.add.at(change, start, 1)
             np.add.at(change, start + number + units.window - 1, -1)
         covered = np.cumsum(change[:-1]) > 0
-        return finish(block, np.split(covered, block.first[1:]))
+        found = finish(block, np.split(covered, block.first[1:]))
+        return pa.table({"id": block.docs.column("id"), **found, "carried": block.docs.column("carried")})
 
-    return docs.groupBy("block").cogroup(places.groupBy("block")).applyInArrow(remove, schema)
+    carried_type = whole.schema["carried"].dataType.simpleString()
+    return whole.groupBy("block").cogroup(places.groupBy("block")).applyInArrow(
+        remove, f"id long, {schema}, carried {carried_type}")

@@ -49,16 +49,16 @@ def _repeated_windows(strings: pa.Table, units: Units) -> list[tuple[int, int, i
     return found
 
 
-def _remove_words(block: Block, covered: list[np.ndarray]) -> pa.Table:
+def _remove_words(block: Block, covered: list[np.ndarray]) -> dict[str, pa.Array]:
     kept = [b" ".join([w for w, c in zip(t.split(b" "), gone.tolist()) if not c]) if gone.any() else t
             for t, gone in zip(block.texts, covered)]
-    return pa.table({"id": block.ids, "n_words": pa.array(block.count, pa.int64()),
-                     "n_removed": pa.array([int(c.sum()) for c in covered], pa.int64()), "kept": pa.array(kept, pa.binary())})
+    return {"n_words": pa.array(block.count, pa.int64()),
+            "n_removed": pa.array([int(c.sum()) for c in covered], pa.int64()), "kept": pa.array(kept, pa.binary())}
 
 
 def remove_repeated_words(docs: DataFrame, window: int = 50, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Return ``id_column``, ``n_words``, ``n_removed`` and ``kept``, the words left, one space apart."""
     units = Units(window, min(window, INNER_WORDS), words=True)
     return covered_units(docs, units, lambda s: _repeated_windows(s, units), _remove_words,
-                         "id long, n_words long, n_removed long, kept binary", id_column, text_column) \
+                         "n_words long, n_removed long, kept binary", id_column, text_column) \
         .selectExpr(f"id AS `{id_column}`", "n_words", "n_removed", "CAST(kept AS STRING) AS kept")
