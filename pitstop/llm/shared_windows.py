@@ -28,6 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitstop.llm.stored import StoredTables
 from pitstop.llm.word_hashes import mixed, word_hashes, word_spans
@@ -274,6 +275,5 @@ def covered_units(docs: DataFrame, units: Units, find: Callable[[pa.Table], list
         found = finish(block, np.split(covered, block.first[1:]))
         return pa.table({"id": block.docs.column("id"), **found, "carried": block.docs.column("carried")})
 
-    carried_type = whole.schema["carried"].dataType.simpleString()
-    return whole.groupBy("block").cogroup(places.groupBy("block")).applyInArrow(
-        remove, f"id long, {schema}, carried {carried_type}")
+    result = StructType.fromDDL(f"id long, {schema}").add(whole.schema["carried"])
+    return whole.groupBy("block").cogroup(places.groupBy("block")).applyInArrow(remove, result)
