@@ -42,7 +42,7 @@ class PrefixCounter:
         self.parts = {a + b: (a, b, i) for (a, b), i in self.rank.items()}
         # By text: 1 marks a token inside a word, 2 one that ends it.
         self.tokens: dict[str, int] = {}
-        for token in model["vocab"]:
+        for token in model["vocab"].keys() - self.tokenizer.special.keys():
             text = token.removesuffix(self.end)
             self.tokens[text] = self.tokens.get(text, 0) | (1 if text == token else 2)
         self.longest = max(map(len, self.tokens))
@@ -121,7 +121,7 @@ class PrefixCounter:
         if len(self.known) >= CACHED_WORDS:
             self.known.clear()
             self.fits.clear()
-        parts = {w: self.pattern.findall(w) for w in words}
+        parts = {w: self.pattern.findall(w.lower()) for w in words}
         counts = {m: self._word_counts(m) for m in sorted({m for p in parts.values() for m in p})}
         for word, matches in parts.items():
             before, at = 0, []

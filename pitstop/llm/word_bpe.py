@@ -49,10 +49,13 @@ class WordTokenizer:
         if not text.isascii():
             # The tokenizer lowers each character by itself; Python treats a final capital sigma apart.
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        words = text.lower().split()
+        text = text.lower()
+        for special in self.special:
+            if special in text:  # it was spelled otherwise, so it is ordinary text; capitals tell it apart
+                text = text.replace(special, special.upper())
         if _CONTROL.search(text):
-            return [w for w in re.split(r"[^\S\x1c-\x1f]+", text.lower()) if w]
-        return words
+            return [w for w in re.split(r"[^\S\x1c-\x1f]+", text) if w]
+        return text.split()
 
     @cached_property
     def _final(self) -> np.ndarray:
