@@ -1,13 +1,13 @@
 """Comparison of all rows within hash buckets of any size.
 
-Rows of a bucket are compared in one task if they are few.  A larger bucket is
-dealt into blocks, and each pair of blocks is compared by a task of its own,
-so no bucket is capped or sampled and none is gathered whole.
+Small buckets are compared many at a time.  A larger bucket is dealt into
+blocks, and each pair of blocks is compared by a task of its own, so no bucket
+is capped or sampled and none is gathered whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,33 +15,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 400
+BATCH_ROWS = 20_000  # rows of small buckets that are compared together
+_PAIRS = 50_000  # pairs of small buckets compared at once
 
 
-def compare_in_buckets(rows: DataFrame, compare: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table], schema: str) -> DataFrame:
-    """Call ``compare(table, left, right)`` for all pairs of rows that share ``bucket``.
+def compare_in_buckets(rows: DataFrame, n_rows: int, compare: Callable[[pa.Table], pa.Table], schema: str,
+                       apart: tuple[str, ...] = ()) -> DataFrame:
+    """Call ``compare`` on groups of rows that together hold every pair of rows that share ``bucket``, a long.
 
-    ``left`` and ``right`` are row numbers: every row of the first list is to
-    be compared with every row of the second that has a larger ``id``.
+    ``compare`` finds the pairs with ``fitting_pairs``.  Rows that differ in a
+    column of ``apart`` are never in one group.  ``n_rows`` is the number of rows, or about that.
     """
     sizes = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
-    dealt = rows.join(sizes, "bucket").withColumn("block", F.pmod(F.hash("id"), blocks)) \
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).drop("n") \
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    large = F.col("n") > BLOCK_ROWS
+    dealt = rows.join(sizes, "bucket").withColumns({
+        "block": F.pmod(F.hash("id"), blocks), "other": F.explode(F.sequence(F.lit(0), blocks - 1)),
+        "together": F.when(large, F.col("bucket")).otherwise(F.pmod(F.hash("bucket"), F.lit(n_rows // BATCH_ROWS + 1))),
+    }).withColumns({"low": F.when(large, F.least("block", "other")), "high": F.when(large, F.greatest("block", "other"))}) \
+        .drop("n", "other")
+    return dealt.groupBy("together", "low", "high", *apart).applyInArrow(compare, schema)
 
-    def run(table: pa.Table) -> pa.Table:
-        block, low, high = table.column("block").to_numpy(), table.column("low")[0].as_py(), table.column("high")[0].as_py()
-        return compare(table, np.flatnonzero(block == low), np.flatnonzero(block == high))
 
-    return dealt.groupBy("bucket", "low", "high").applyInArrow(run, schema)
+def _candidates(buckets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of rows that share a bucket, in slices."""
+    order = np.argsort(buckets, kind="stable")
+    buckets, step = buckets[order], 1
+    first = np.arange(len(order))
+    while len(first := first[first + step < len(order)]):
+        first = first[buckets[first] == buckets[first + step]]
+        for start in range(0, len(first), _PAIRS):
+            some = first[start:start + _PAIRS]
+            yield order[some], order[some + step]
+        step += 1
 
 
-def pair_numbers(left: np.ndarray, right: np.ndarray, ids: np.ndarray, fits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of the fitting pairs, each pair once; ``fits`` is a matrix of ``left`` by ``right``."""
-    i, j = np.nonzero(fits)
-    i, j = left[i], right[j]
-    once = ids[i] < ids[j] if np.array_equal(left, right) else ids[i] != ids[j]
-    return i[once], j[once]
+def fitting_pairs(group: pa.Table, fits: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of the pairs with different ids that share a bucket and fit, each pair once.
+
+    ``fits`` takes arrays of row numbers that broadcast against each other.
+    """
+    ids, low = group.column("id").to_numpy(), group.column("low")[0].as_py()
+    found = []
+    if low is None:
+        for i, j in _candidates(group.column("bucket").to_numpy()):
+            fit = fits(i, j)
+            found.append((i[fit], j[fit]))
+    else:
+        block = group.column("block").to_numpy()
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == group.column("high")[0].as_py())
+        i, j = np.nonzero(fits(left[:, None], right[None, :]))
+        i, j = left[i], right[j]
+        once = ids[i] < ids[j] if np.array_equal(left, right) else slice(None)
+        found.append((i[once], j[once]))
+    i, j = (np.concatenate([np.empty(0, dtype=np.int64), *x]) for x in (zip(*found) if found else ((), ())))
+    other = ids[i] != ids[j]
+    return i[other], j[other]
 
 
 def local_roots(n: int, i: np.ndarray, j: np.ndarray, ids: np.ndarray) -> np.ndarray:

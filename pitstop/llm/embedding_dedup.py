@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitstop.llm.buckets import compare_in_buckets, local_roots, pair_numbers
+from pitstop.llm.buckets import compare_in_buckets, fitting_pairs, local_roots
 from pitstop.llm.components import connected_components
 from pitstop.llm.stored import StoredTables
 
@@ -45,6 +45,11 @@ def _matrix(column: pa.ChunkedArray | pa.Array, rows: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(rows, -1)
 
 
+def _cosines(unit: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Cosines of pairs of rows, or of all rows of a column ``i`` with all of a row ``j``."""
+    return unit[i[:, 0]] @ unit[j[0]].T if i.ndim == 2 else np.einsum("ij,ij->i", unit[i], unit[j])
+
+
 def _sign_hashes(vectors: DataFrame, planes: int, tables: int, seed: int) -> DataFrame:
     """Add ``labels``, the sign hash of each table."""
 
@@ -75,23 +80,25 @@ def link_similar_vectors(vectors: DataFrame, threshold: float = 0.95, recall: fl
     rows = rows.withColumn("vector", F.when(usable, F.col("vector")))
     distinct = tables.save(rows.where("vector IS NOT NULL").groupBy("vector").agg(
         F.min("id").alias("id"), F.count("*").alias("copies")).select("id", "copies", "vector"))
-    planes, n_tables = hash_shape(distinct.count(), threshold, recall)
+    n_vectors = distinct.count()
+    planes, n_tables = hash_shape(n_vectors, threshold, recall)
     hashed = tables.save(_sign_hashes(distinct, planes, n_tables, seed))
-    dealt = hashed.select("id", "copies", "vector", "labels", F.posexplode("labels").alias("table", "label")).select(
-        "id", "copies", "vector", "labels", F.struct("table", F.size("vector").alias("length"), "label").alias("bucket"))
+    dealt = hashed.select("id", "copies", "vector", "labels", F.size("vector").alias("size"),
+                          F.posexplode("labels").alias("table", "label")) \
+        .withColumn("bucket", F.xxhash64("table", "size", "label")).drop("label")
 
-    def compare(group: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
-        ids, copies = group.column("id").to_numpy(), group.column("copies").to_numpy()
+    def compare(group: pa.Table) -> pa.Table:
+        ids, copies, table = (group.column(c).to_numpy() for c in ("id", "copies", "table"))
         unit, labels = _unit(_matrix(group.column("vector"), len(ids))), _matrix(group.column("labels"), len(ids))
-        i, j = pair_numbers(left, right, ids, unit[left] @ unit[right].T >= threshold)
-        table = group.column("bucket")[0].as_py()["table"]
-        new = ~(labels[i, :table] == labels[j, :table]).any(axis=1)  # else an earlier table has the pair
-        i, j = i[new], j[new]
+        i, j = fitting_pairs(group, lambda i, j: _cosines(unit, i, j) >= threshold)
+        shared = labels[i] == labels[j]
+        once = shared.any(axis=1) & (shared.argmax(axis=1) == table[i]) & (table[i] == table[j])  # the first table they share
+        i, j = i[once], j[once]
         links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
         at = np.flatnonzero(links)
         return pa.table({"id": ids[at], "links": links[at].astype(np.int64), "root": local_roots(len(ids), i, j, ids)[at]})
 
-    found = tables.save(compare_in_buckets(dealt, compare, "id long, links long, root long"))
+    found = tables.save(compare_in_buckets(dealt, n_tables * n_vectors, compare, "id long, links long, root long", apart=("size",)))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     known = distinct.join(links, "id", "left").join(components, "id", "left").select(

@@ -6,10 +6,11 @@ whole band of these minima share a bucket.  Within buckets the signatures are
 compared, and pairs that may be similar enough are verified on their full
 shingle sets.  Links at or above the threshold form components.
 
-Documents with equal sets are represented by one of them, and a document in a
-group of near copies is first verified against one member only.  A second pass
-then verifies every pair of a bucket that is not yet in one component, so no
-link between different texts is lost to the first.
+Documents with equal sets are represented by one of them.  A document is first
+verified against the first member of the bucket it shares most, then against
+the nearest one of another component.  A last pass verifies every pair of a
+bucket that is not yet in one component, so no link between different texts is
+lost, and large groups of near copies need few comparisons.
 
 Words are the runs of bytes other than ASCII white space, with A-Z lowered.  A
 text of fewer words than a shingle has one shingle, all of it; a null, empty
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitstop.llm.batches import text_slices, texts_of
-from pitstop.llm.buckets import compare_in_buckets, pair_numbers
+from pitstop.llm.buckets import compare_in_buckets, fitting_pairs
 from pitstop.llm.components import connected_components
 from pitstop.llm.stored import StoredTables
 from pitstop.llm.word_hashes import mixed, word_hashes, word_spans
@@ -99,26 +100,19 @@ def _sketch(docs: DataFrame, words: int, seed: int) -> DataFrame:
     return docs.mapInArrow(run, "id long, n_shingles long, mark binary, bands array<long>, signature binary")
 
 
-def _candidates(rows: DataFrame, least: float, nearest_only: bool) -> DataFrame:
+def _candidates(rows: DataFrame, n_rows: int, least: float, nearest_only: bool) -> DataFrame:
     """Pairs ``a``, ``b`` of one bucket, in different components, whose signatures agree in a share ``least``."""
 
-    def compare(group: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
+    def compare(group: pa.Table) -> pa.Table:
         ids, component = group.column("id").to_numpy(), group.column("component").to_numpy()
         signs = np.frombuffer(b"".join(group.column("signature").to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
-        agree = np.zeros((len(left), len(right)), dtype=np.int32)
-        for k in range(signs.shape[1]):
-            agree += signs[left, k][:, None] == signs[right, k][None, :]
-        i, j = pair_numbers(left, right, ids, agree >= least * signs.shape[1])
-        other = component[i] != component[j]
-        a, b = np.maximum(ids[i], ids[j])[other], np.minimum(ids[i], ids[j])[other]
-        if nearest_only:  # each document with the smallest id it may be linked to
-            order = np.lexsort((b, a))
-            a, b = a[order], b[order]
-            new = np.concatenate([[True], a[1:] != a[:-1]])[:len(a)]
-            a, b = a[new], b[new]
-        return pa.table({"a": a, "b": b})
-
-    return compare_in_buckets(rows, compare, "a long, b long").distinct()
+        i, j = fitting_pairs(group, lambda i, j: (component[i] != component[j])
+                             & ((signs[i] == signs[j]).sum(axis=-1) >= least * signs.shape[1]))
+        return pa.table({"a": np.maximum(ids[i], ids[j]), "b": np.minimum(ids[i], ids[j])}).group_by(
+            "a" if nearest_only else ["a", "b"]).aggregate([("b", "min")] if nearest_only else []).rename_columns(["a", "b"])
+
+    pairs = compare_in_buckets(rows, n_rows, compare, "a long, b long")
+    return pairs.groupBy("a").agg(F.min("b").alias("b")) if nearest_only else pairs.distinct()
 
 
 @lru_cache(maxsize=64)
@@ -157,25 +151,26 @@ def link_similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, i
         F.min("id").alias("id"), F.min_by(F.struct("bands", "signature"), "id").alias("sketch"))
         .select("id", "n_shingles", "mark", "sketch.bands", "sketch.signature"))
     dealt = sets.select("id", "signature", F.posexplode("bands").alias("band", "hash")) \
-        .select("id", "signature", F.struct("band", "hash").alias("bucket"))
-    shared = dealt.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    dealt = tables.save(dealt.join(shared, "bucket", "left_semi"))
-    least = percent / 100 - DOUBT
-
+        .select("id", "signature", F.xxhash64("band", "hash").alias("bucket"))
+    shared = dealt.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1").drop("n")
+    dealt = tables.save(dealt.join(shared, "bucket"))
     texts = rows.join(dealt.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.min("text").alias("text"))
     texts = tables.save(texts)
-    pairs = _candidates(dealt.withColumn("component", F.col("id")), least, nearest_only=True)
-    links = tables.save(_verified(tables.save(pairs), texts, words, percent))
 
+    pairs = dealt.where("id > first").groupBy("id").agg(F.mode("first", True).alias("b")).select(F.col("id").alias("a"), "b")
+    links = tables.save(_verified(pairs, texts, words, percent))
     found = connected_components(links)
-    dealt = dealt.join(found, "id", "left").select(
-        "id", "signature", "bucket", F.coalesce("component_id", "id").alias("component"))
-    split = dealt.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .where("low < high").select("bucket")
-    pairs = tables.save(_candidates(dealt.join(split, "bucket", "left_semi"), least, nearest_only=False))
-    more = tables.save(_verified(pairs, texts, words, percent))
-    if not more.isEmpty():
-        found = connected_components(links.unionByName(more))
+    for nearest_only in (True, False):
+        open_rows = dealt.join(found, "id", "left").select(
+            "id", "signature", "bucket", F.coalesce("component_id", "id").alias("component"))
+        split = open_rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+            .where("low < high").select("bucket")
+        open_rows = tables.save(open_rows.join(split, "bucket", "left_semi"))
+        pairs = tables.save(_candidates(open_rows, open_rows.count(), percent / 100 - DOUBT, nearest_only))
+        more = tables.save(_verified(pairs, texts, words, percent))
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            found = connected_components(links)
 
     known = sets.join(found, "id", "left").select("n_shingles", "mark", F.coalesce("component_id", "id").alias("component_id"))
     return sketches.join(known, ["n_shingles", "mark"], "left").select(
