@@ -24,16 +24,21 @@ def compare_in_buckets(rows: DataFrame, n_rows: int, compare: Callable[[pa.Table
     """Call ``compare`` on groups of rows that together hold every pair of rows that share ``bucket``, a long.
 
     ``compare`` finds the pairs with ``fitting_pairs``.  Rows that differ in a
-    column of ``apart`` are never in one group.  ``n_rows`` is the number of rows, or about that.
+    column of ``apart`` are never in one group.  Rows of a bucket that a boolean
+    column ``alike`` marks need no comparison with each other.  ``n_rows`` is
+    the number of rows, or about that.
     """
-    sizes = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
-    large = F.col("n") > BLOCK_ROWS
+    alike = F.col("alike") if "alike" in rows.columns else F.lit(False)
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("n"), F.count_if(alike).alias("n_alike")).where("n > 1 AND n > n_alike")
+    first = F.ceil(F.col("n_alike") / BLOCK_ROWS).cast("int")  # blocks of rows that are alike come first
+    blocks = first + F.ceil((F.col("n") - F.col("n_alike")) / BLOCK_ROWS).cast("int")
+    large, spread = F.col("n") > BLOCK_ROWS, F.hash("id")
     dealt = rows.join(sizes, "bucket").withColumns({
-        "block": F.pmod(F.hash("id"), blocks), "other": F.explode(F.sequence(F.lit(0), blocks - 1)),
+        "block": F.when(alike, F.pmod(spread, F.greatest(first, F.lit(1)))).otherwise(first + F.pmod(spread, blocks - first)),
+        "other": F.explode(F.when(large, F.sequence(F.when(alike, first).otherwise(0), blocks - 1)).otherwise(F.array(F.lit(0)))),
         "together": F.when(large, F.col("bucket")).otherwise(F.pmod(F.hash("bucket"), F.lit(n_rows // BATCH_ROWS + 1))),
     }).withColumns({"low": F.when(large, F.least("block", "other")), "high": F.when(large, F.greatest("block", "other"))}) \
-        .drop("n", "other")
+        .drop("n", "n_alike", "alike", "other")
     return dealt.groupBy("together", "low", "high", *apart).applyInArrow(compare, schema)
 
 

@@ -163,9 +163,10 @@ def link_similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, i
     for nearest_only in (True, False):
         open_rows = dealt.join(found, "id", "left").select(
             "id", "signature", "bucket", F.coalesce("component_id", "id").alias("component"))
-        split = open_rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-            .where("low < high").select("bucket")
-        open_rows = tables.save(open_rows.join(split, "bucket", "left_semi"))
+        split = open_rows.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket") \
+            .agg(F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("most")).where("parts > 1")
+        open_rows = tables.save(open_rows.join(split, "bucket").withColumn("alike", F.col("component") == F.col("most.component"))
+                                .drop("parts", "most"))
         pairs = tables.save(_candidates(open_rows, open_rows.count(), percent / 100 - DOUBT, nearest_only))
         more = tables.save(_verified(pairs, texts, words, percent))
         if not more.isEmpty():
