@@ -101,18 +101,30 @@ def _sketch(docs: DataFrame, words: int, seed: int) -> DataFrame:
 
 
 def _candidates(rows: DataFrame, n_rows: int, least: float, nearest_only: bool) -> DataFrame:
-    """Pairs ``a``, ``b`` of one bucket, in different components, whose signatures agree in a share ``least``."""
+    """Pairs ``a``, ``b`` of one bucket, in different components, whose signatures agree in a share ``least``.
+
+    With ``nearest_only``, each document is paired with the one that agrees most.
+    """
 
     def compare(group: pa.Table) -> pa.Table:
         ids, component = group.column("id").to_numpy(), group.column("component").to_numpy()
         signs = np.frombuffer(b"".join(group.column("signature").to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
         i, j = fitting_pairs(group, lambda i, j: (component[i] != component[j])
                              & ((signs[i] == signs[j]).sum(axis=-1) >= least * signs.shape[1]))
-        return pa.table({"a": np.maximum(ids[i], ids[j]), "b": np.minimum(ids[i], ids[j])}).group_by(
-            "a" if nearest_only else ["a", "b"]).aggregate([("b", "min")] if nearest_only else []).rename_columns(["a", "b"])
-
-    pairs = compare_in_buckets(rows, n_rows, compare, "a long, b long")
-    return pairs.groupBy("a").agg(F.min("b").alias("b")) if nearest_only else pairs.distinct()
+        a, b = np.maximum(ids[i], ids[j]), np.minimum(ids[i], ids[j])
+        agree = np.concatenate([(signs[i[k:k + 50_000]] == signs[j[k:k + 50_000]]).sum(axis=1) for k in range(0, len(i) + 1, 50_000)])
+        if nearest_only:
+            a, b, agree = np.concatenate([a, b]), np.concatenate([b, a]), np.tile(agree, 2)
+            order = np.lexsort((b, -agree, a))
+            order = order[np.concatenate([[True], np.diff(a[order]) != 0])[:len(a)]]
+            a, b, agree = a[order], b[order], agree[order]
+        return pa.table({"a": a, "b": b, "agree": agree.astype(np.int64)})
+
+    pairs = compare_in_buckets(rows, n_rows, compare, "a long, b long, agree long")
+    if nearest_only:
+        pairs = pairs.groupBy("a").agg(F.max(F.struct("agree", (-F.col("b")).alias("b"))).alias("top")) \
+            .select("a", (-F.col("top.b")).alias("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    return pairs.select("a", "b").distinct()
 
 
 @lru_cache(maxsize=64)
