@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitstop.functions.dates import ts_lit
 from pitstop.operators.orders import current_orders, latest_per_key
 from pitstop.operators.validation import (
     ORDER_COLUMNS,
@@ -104,7 +105,7 @@ def apply_loads(spark: SparkSession, orders: DataFrame, silver_path: str, run_bo
         done = silver.read_progress(spark, silver_path)
         batch = orders.where(F.col("loaded_at") <= F.lit(upto).cast("timestamp_ntz"))
         if done is not None:
-            batch = batch.where(F.col("loaded_at") > F.lit(done))
+            batch = batch.where(F.col("loaded_at") > ts_lit(done))
         silver.upsert(spark, silver_path, batch.select(*ORDER_COLUMNS), "order_id", ["loaded_at"], buckets, "loaded_at")
         latest = orders.where(F.col("loaded_at") <= F.lit(upto).cast("timestamp_ntz")).agg(F.max("loaded_at")).collect()[0][0]
         if latest is not None:

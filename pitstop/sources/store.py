@@ -13,13 +13,14 @@ Offline-store layout (the same rows, other partition columns)::
     <root>/sources/<entity>/event_timestamp=YYYY-MM-DD/
 
 Partition writes use dynamic overwrite: a write replaces exactly the dates
-present in its input and leaves every other date alone.  The commit is atomic
-per job (files are staged and moved on commit), so a stopped write leaves no
-partial partition and a rerun produces the same partitions.
+present in its input and leaves every other date alone.  Files are staged and
+moved on commit, and a rerun after a stop produces the same partitions.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,9 +28,6 @@ from pyspark.sql import types as T
 from pitstop.functions.dates import date_lit
 from pitstop.sources import fs
 
-# Directories written during this process, the only ones a job may remove.
-WRITTEN: set[str] = set()
-
 
 class EmptyWriteError(ValueError):
     """Raised when a write would store no rows."""
@@ -88,7 +86,6 @@ def write_partitions(
         .parquet(path)
     )
     n = int(obs.get["n"])
-    WRITTEN.add(path.rstrip("/"))
     if n == 0 and not allow_empty:
         raise EmptyWriteError(f"refusing to store an empty table under {path}")
     return n
@@ -99,10 +96,10 @@ def write_snapshot(df: DataFrame, root: str, entity: str) -> int:
     return write_partitions(df, feature_path(root, entity), ["snapshot_date"], ["entity_id"])
 
 
-def write_training_set(df: DataFrame, root: str, domain: str, as_of) -> int:
-    """Store a training set under ``features/training_sets/<domain>/snapshot_date=as_of``."""
+def write_training_set(df: DataFrame, root: str, domain: str, as_of, row_key: list[str]) -> int:
+    """Store a training set under ``features/training_sets/<domain>/snapshot_date=as_of``, in ranges of ``row_key``."""
     out = df.withColumn("snapshot_date", date_lit(as_of))
-    return write_partitions(out, training_set_path(root, domain), ["snapshot_date"])
+    return write_partitions(out, training_set_path(root, domain), ["snapshot_date"], row_key)
 
 
 def read_partitioned(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
@@ -112,17 +109,30 @@ def read_partitioned(spark: SparkSession, path: str, columns: list[str] | None =
     return df
 
 
+def archive_marks(root: str, entity: str) -> str:
+    """Folder with one empty entry for each date that has moved to the archive."""
+    return f"{root.rstrip('/')}/archive/moved/{entity}"
+
+
+def archived_dates(spark: SparkSession, root: str, entity: str) -> list[str]:
+    """Snapshot dates that live in the archive only, whether or not their old files are gone yet."""
+    return stored_dates(spark, archive_marks(root, entity))
+
+
 def read_snapshots(
     spark: SparkSession, root: str, entity: str, start=None, end=None, columns: list[str] | None = None
 ) -> DataFrame:
     """Stored snapshot rows with ``start <= snapshot_date <= end`` (inclusive).
 
     The date test is on the partition column, so dates outside the range are
-    pruned before any file is opened.  Columns come back in stored order with
+    pruned before any file is opened.  Dates moved to the archive are left
+    out.  Columns come back in stored order with
     the envelope first.
     """
     df = spark.read.option("basePath", feature_path(root, entity)).parquet(feature_path(root, entity))
     df = df.withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
+    if moved := archived_dates(spark, root, entity):
+        df = df.where(~F.col("snapshot_date").isin([dt.date.fromisoformat(d) for d in moved]))
     if start is not None:
         df = df.where(F.col("snapshot_date") >= date_lit(start))
     if end is not None:

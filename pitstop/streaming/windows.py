@@ -26,6 +26,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitstop.functions.dates import ts_lit
 from pitstop.operators.orders import latest_per_key
 from pitstop.sources import fs, silver
 
@@ -66,7 +67,7 @@ def windowed_counts_stream(
         start, end = _window_bounds(unit)
         counted = firsts.withColumn("window_start", start)
         if wm is not None:
-            counted = counted.where(end > F.lit(wm))
+            counted = counted.where(end > ts_lit(wm))
         if key == "merchant_id":
             counted = counted.where(F.col("merchant_id").isNotNull())
         part = counted.groupBy(key, "window_start").agg(*measures())
@@ -79,16 +80,17 @@ def windowed_counts_stream(
     q.awaitTermination()
 
 
-def read_windows(spark: SparkSession, state_path: str, key: str, final_only: bool = False, lateness_hours: int = 48) -> DataFrame:
-    """Windows with their summed contributions (optionally only windows already final)."""
+def read_windows(spark: SparkSession, state_path: str, key: str, unit: str, final_only: bool = False,
+                 lateness_hours: int = 48) -> DataFrame:
+    """Windows of one ``unit``, day or hour, with their summed contributions (optionally only windows already final)."""
     parts = spark.read.parquet(f"{state_path}/counts")
     sums = [F.sum(c).alias(c) for c in parts.columns if c not in (key, "window_start", "batch_id")]
     out = parts.groupBy(key, "window_start").agg(*sums)
     if final_only:
         top = spark.read.parquet(f"{state_path}/maxima").agg(F.max("max_created")).collect()[0][0]
         if top is not None:
-            step = F.expr("INTERVAL 1 DAY") if "day" in state_path else F.expr("INTERVAL 1 HOUR")
-            wm = F.lit(top).cast("timestamp_ntz") - F.make_dt_interval(F.lit(0), F.lit(lateness_hours))
+            step = F.expr("INTERVAL 1 DAY") if unit == "day" else F.expr("INTERVAL 1 HOUR")
+            wm = ts_lit(top) - F.make_dt_interval(F.lit(0), F.lit(lateness_hours))
             out = out.where(F.col("window_start") + step <= wm)
     return out
 
@@ -104,14 +106,14 @@ def velocity_measures() -> list[Column]:
 def merchant_daily_risk(spark: SparkSession, stream: DataFrame, state_path: str, lateness_hours: int = 48) -> DataFrame:
     """Per merchant and calendar day: counted orders and fraud orders."""
     windowed_counts_stream(spark, stream, state_path, "merchant_id", "day", merchant_risk_measures, lateness_hours)
-    w = read_windows(spark, state_path, "merchant_id")
+    w = read_windows(spark, state_path, "merchant_id", "day")
     return w.select("merchant_id", F.to_date("window_start").alias("window_start"), "n_orders", "n_fraud")
 
 
 def shopper_velocity(spark: SparkSession, stream: DataFrame, state_path: str, lateness_hours: int = 48, min_orders: int = 3) -> DataFrame:
     """Shoppers with at least ``min_orders`` counted orders in one clock hour."""
     windowed_counts_stream(spark, stream, state_path, "shopper_uuid", "hour", velocity_measures, lateness_hours)
-    w = read_windows(spark, state_path, "shopper_uuid")
+    w = read_windows(spark, state_path, "shopper_uuid", "hour")
     return w.where(F.col("n_orders") >= min_orders).select(
         "shopper_uuid", "window_start", "n_orders", F.col("total_value").cast("decimal(28,2)").alias("total_value")
     )

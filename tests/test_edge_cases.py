@@ -12,6 +12,9 @@ from pitstop.operators.asof import point_in_time_join
 from pitstop.operators.entities import merchant_features, shopper_features
 from pitstop.operators.history import merchant_backfill, shopper_backfill
 from pitstop.operators.orders import orders_as_known_at
+from pitstop.operators.quality import population_stability
+from pitstop.plans.ingestion import apply_loads
+from pitstop.sources import silver
 from pitstop.sources.tables import TABLE_SCHEMAS
 
 D = "2001-01-01"
@@ -152,3 +155,25 @@ def test_point_in_time_join_edges(spark):
     for i, (_, _, want_date, want_x) in enumerate(events):
         assert (str(out[i].snapshot_date) if out[i].snapshot_date else None) == want_date, i
         assert out[i].x == want_x, i
+
+
+def test_drift_is_null_if_one_side_has_no_values(spark):
+    some, none = (spark.createDataFrame([(v,), (v,)], "f double") for v in (1.0, None))
+    for base, current, counts in ((some, none, (2, 0)), (none, some, (0, 2)), (none, none, (0, 0))):
+        assert tuple(population_stability(base, current, ["f"]).first()) == ("f", None, *counts)
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo", "America/New_York"])
+def test_no_load_is_skipped_in_any_session_zone(spark, zone, tmp_path):
+    loads = [f"2025-01-01 {h:02d}:00:00" for h in (6, 14, 22)]
+    rows = [(i, "s", "m", t, t, f"ld_{i}") for i, t in enumerate(loads)]
+    orders = spark.createDataFrame(rows, "order_id long, shopper_uuid string, merchant_id string, created_at string, loaded_at string, load_id string") \
+        .selectExpr("order_id", "shopper_uuid", "merchant_id", "CAST(created_at AS timestamp_ntz) AS created_at", "CAST(1 AS decimal(18,2)) AS order_value",
+                    "0 AS is_fraud", "0 AS is_rejected", "CAST(loaded_at AS timestamp_ntz) AS loaded_at", "load_id")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        apply_loads(spark, orders, str(tmp_path / "orders"), loads)
+        assert {r.order_id for r in silver.read_silver(spark, str(tmp_path / "orders")).collect()} == {0, 1, 2}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -74,3 +74,24 @@ def test_retention_moves_each_date_once(spark):
     assert len(dates) == len(set(dates)) == 23
     for r in rows:
         assert r.location == ("archive" if str(r.snapshot_date) < "2024-12-31" else "live")
+
+
+def test_archive_moves_dates_that_an_earlier_run_stored(spark, scratch_dir):
+    snaps = build_shopper_snapshot(Tables(spark, data_dir("sf0.001")), "2025-06-01").limit(10)
+    old = snaps.withColumn("snapshot_date", F.lit("2024-06-01").cast("date"))
+    snaps.unionByName(old).write.partitionBy("snapshot_date").parquet(store.feature_path(scratch_dir, "shopper"))
+    assert storage.archive_snapshots(spark, scratch_dir, "shopper", "2025-07-01") == ["2024-06-01"]
+    assert storage.archive_snapshots(spark, scratch_dir, "shopper", "2025-07-01") == []
+    live, archived = (store.read_snapshots(spark, r, "shopper") for r in (scratch_dir, f"{scratch_dir}/archive"))
+    assert {str(r[0]) for r in live.select("snapshot_date").collect()} == {"2025-06-01"}
+    assert archived.count() == 10
+
+
+def test_large_training_sets_are_written_in_parallel(spark, scratch_dir):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        store.write_training_set(spark.range(10_000).withColumnRenamed("id", "order_id"), scratch_dir, "fraud", "2025-07-01", ["order_id"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    folder = f"{store.training_set_path(scratch_dir, 'fraud')}/snapshot_date=2025-07-01"
+    assert sum(n.endswith(".parquet") for n in os.listdir(folder)) > 1
