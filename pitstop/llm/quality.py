@@ -66,6 +66,15 @@ def passage_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.sqrt(np.column_stack([shares, repeated])), first
 
 
+def _features_in_slices(texts: list[str], limit: int = 1 << 18) -> tuple[np.ndarray, np.ndarray]:
+    """``passage_features`` of many texts, about ``limit`` characters at a time, which bounds the memory in use."""
+    part = np.cumsum([len(t) for t in texts]) // limit
+    found = [passage_features(texts[a:b]) for a, b in zip(
+        starts := [0, *(np.flatnonzero(np.diff(part)) + 1).tolist()], [*starts[1:], len(texts)])]
+    before = np.cumsum([0, *(len(x) for x, _ in found)])
+    return np.concatenate([x for x, _ in found]), np.concatenate([first + n for (_, first), n in zip(found, before)])
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
@@ -122,7 +131,7 @@ def train_attention(texts: list[str], labels: np.ndarray, width: int = 24, atten
     if len(set(labels.tolist())) < 2:
         zero = {k: np.zeros(s) for k, s in shapes.items()}
         return AttentionModel(zero, np.zeros(FEATURES), np.ones(FEATURES))
-    x, first = passage_features(texts)
+    x, first = _features_in_slices(texts)
     model = AttentionModel(weights, x.mean(axis=0), x.std(axis=0) + 0.02)
     x = (x - model.mean) / model.scale
     ends = np.array([*first[1:], len(x)])
