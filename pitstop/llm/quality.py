@@ -69,8 +69,8 @@ def passage_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def _features_in_slices(texts: list[str], limit: int = 1 << 18) -> tuple[np.ndarray, np.ndarray]:
     """``passage_features`` of many texts, about ``limit`` characters at a time, which bounds the memory in use."""
     part = np.cumsum([len(t) for t in texts]) // limit
-    found = [passage_features(texts[a:b]) for a, b in zip(
-        starts := [0, *(np.flatnonzero(np.diff(part)) + 1).tolist()], [*starts[1:], len(texts)])]
+    starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist()]
+    found = [passage_features(texts[a:b]) for a, b in zip(starts, [*starts[1:], len(texts)])]
     before = np.cumsum([0, *(len(x) for x, _ in found)])
     return np.concatenate([x for x, _ in found]), np.concatenate([first + n for (_, first), n in zip(found, before)])
 
