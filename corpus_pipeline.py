@@ -60,7 +60,11 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of 2048 tokens."""
+    """Place every document's tokens in sequences of 2048 tokens.
+
+    Each row is a piece of a document with its token ids, as ``cut_pieces``
+    gives them, and its place in a sequence.
+    """
     return queries.pack(docs)
 
 

@@ -68,17 +68,14 @@ def equal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pack(docs: DataFrame, capacity: int = 2048) -> DataFrame:
-    """Cut documents into pieces of at most ``capacity`` tokens and place them in sequences.
-
-    In place of its token ids, a piece has their checksum.
-    """
-    pieces = cut_pieces(docs, _tokenizer(WORD_TOKENIZER), capacity)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    """Cut documents into pieces of at most ``capacity`` tokens and place them, with their token ids, in sequences."""
+    return pack_pieces(cut_pieces(docs, _tokenizer(WORD_TOKENIZER), capacity), capacity)
 
 
-def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Place of every document's tokens in training sequences."""
-    return pack(_read(spark, tables_dir, "documents"))
+def packed_documents(spark: SparkSession, tables_dir: str, capacity: int = 2048) -> DataFrame:
+    """Place of every document's tokens in training sequences, with a checksum of each piece's token ids."""
+    pieces = cut_pieces(_read(spark, tables_dir, "documents"), _tokenizer(WORD_TOKENIZER), capacity)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
 def formatted_conversations(turns: DataFrame) -> DataFrame:

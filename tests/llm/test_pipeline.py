@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from pitstop.llm.queries import WORD_TOKENIZER
 from tests.llm.cases import CLASHING, documents, invented_texts
 
 SCALE = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -32,6 +36,15 @@ def test_copies_leave_one_document(spark):
     assert {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_strings(spark, docs, SCALE).collect()}[4] == ""
 
 
+def test_packed_pieces_hold_the_tokens_of_their_documents(spark):
+    docs = documents(spark, invented_texts())
+    ids = defaultdict(list)
+    for r in sorted(corpus_pipeline.pack_texts(spark, docs, SCALE).collect(), key=lambda r: (r.doc_id, r.piece)):
+        ids[r.doc_id] += np.frombuffer(r.ids, dtype="<u4").tolist()
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER))
+    assert ids == {r.doc_id: library.encode(r.text or "", add_special_tokens=False).ids + [0] for r in docs.collect()}
+
+
 def test_whole_run_packs_what_is_left(spark):
     packed = corpus_pipeline.run(spark, SCALE)
     assert packed.count() > 0 and packed.agg({"length": "max"}).first()[0] <= 2048
