@@ -42,11 +42,6 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return out
 
 
-def make_dir(spark: SparkSession, path: str) -> None:
-    fs, p = _fs_and_path(spark, path)
-    fs.mkdirs(p)
-
-
 def delete_owned(spark: SparkSession, path: str, owned: set[str]) -> bool:
     """Recursively delete ``path``, but only if this process wrote it.
 

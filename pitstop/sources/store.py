@@ -20,6 +20,7 @@ moved on commit, and a rerun after a stop produces the same partitions.
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ from pyspark.sql import types as T
 from pitstop.functions.dates import date_lit
 from pitstop.sources import fs
 
+_MARKS = "snapshot_date string, file string"
+
 
 class EmptyWriteError(ValueError):
     """Raised when a write would store no rows."""
@@ -110,13 +113,36 @@ def read_partitioned(spark: SparkSession, path: str, columns: list[str] | None =
 
 
 def archive_marks(root: str, entity: str) -> str:
-    """Folder with one empty entry for each date that has moved to the archive."""
+    """Table of the snapshot files whose rows the archive holds: ``snapshot_date`` and ``file``."""
     return f"{root.rstrip('/')}/archive/moved/{entity}"
 
 
-def archived_dates(spark: SparkSession, root: str, entity: str) -> list[str]:
-    """Snapshot dates that live in the archive only, whether or not their old files are gone yet."""
-    return stored_dates(spark, archive_marks(root, entity))
+def snapshot_files(spark: SparkSession, root: str, entity: str, date: str) -> set[str]:
+    """Names of the data files stored for one snapshot date."""
+    folder = partition_dir(feature_path(root, entity), snapshot_date=date)
+    return {path.rsplit("/", 1)[-1] for path in fs.data_files(spark, folder)}
+
+
+def mark_archived(spark: SparkSession, root: str, entity: str, files: dict[str, set[str]]) -> None:
+    """Record that the archive holds the rows of these files, given by snapshot date."""
+    rows = [(date, name) for date, names in files.items() for name in sorted(names)]
+    spark.createDataFrame(rows, _MARKS).coalesce(1).write.mode("append").parquet(archive_marks(root, entity))
+
+
+def archived_dates(spark: SparkSession, root: str, entity: str, start=None, end=None) -> list[str]:
+    """Stored snapshot dates from ``start`` to ``end`` whose files have all moved to the archive.
+
+    Every write gives its files new names, so a date that is written again
+    counts as not moved until the archive holds its new rows.
+    """
+    if not fs.exists(spark, archive_marks(root, entity)):
+        return []
+    marked = defaultdict(set)
+    for date, name in spark.read.schema(_MARKS).parquet(archive_marks(root, entity)).collect():
+        marked[date].add(name)
+    return [d for d in stored_dates(spark, feature_path(root, entity))
+            if d in marked and (start is None or d >= str(start)) and (end is None or d <= str(end))
+            and snapshot_files(spark, root, entity, d) <= marked[d]]
 
 
 def read_snapshots(
@@ -131,7 +157,7 @@ def read_snapshots(
     """
     df = spark.read.option("basePath", feature_path(root, entity)).parquet(feature_path(root, entity))
     df = df.withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
-    if moved := archived_dates(spark, root, entity):
+    if moved := archived_dates(spark, root, entity, start, end):
         df = df.where(~F.col("snapshot_date").isin([dt.date.fromisoformat(d) for d in moved]))
     if start is not None:
         df = df.where(F.col("snapshot_date") >= date_lit(start))

@@ -87,6 +87,26 @@ def test_archive_moves_dates_that_an_earlier_run_stored(spark, scratch_dir):
     assert archived.count() == 10
 
 
+def test_archive_takes_dates_written_again_and_dates_that_fall_due_later(spark, scratch_dir):
+    snaps = build_shopper_snapshot(Tables(spark, data_dir("sf0.001")), "2025-06-01")
+
+    def write(date: str, rows: int) -> None:
+        store.write_snapshot(snaps.limit(rows).withColumn("snapshot_date", F.lit(date).cast("date")), scratch_dir, "shopper")
+
+    def counts(root: str) -> dict[str, int]:
+        return {str(r[0]): r[1] for r in store.read_snapshots(spark, root, "shopper").groupBy("snapshot_date").count().collect()}
+
+    for date in ("2024-05-01", "2024-06-01", "2024-08-01"):
+        write(date, 10)
+    assert storage.archive_snapshots(spark, scratch_dir, "shopper", "2025-07-01") == ["2024-05-01", "2024-06-01"]
+    write("2024-06-01", 7)
+    assert counts(scratch_dir) == {"2024-06-01": 7, "2024-08-01": 10}
+    assert storage.archive_snapshots(spark, scratch_dir, "shopper", "2025-07-01") == ["2024-06-01"]
+    assert storage.archive_snapshots(spark, scratch_dir, "shopper", "2025-09-01") == ["2024-08-01"]
+    assert counts(scratch_dir) == {}
+    assert counts(f"{scratch_dir}/archive") == {"2024-05-01": 10, "2024-06-01": 7, "2024-08-01": 10}
+
+
 def test_large_training_sets_are_written_in_parallel(spark, scratch_dir):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
