@@ -48,13 +48,13 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Cut strings of 50 bytes or more that an earlier document holds too.
 
     Every document stays, even if little is left of its text; ``n_chars``
-    follows the new text.  A character that a cut leaves incomplete goes too.
+    follows the new text.  A character that is repeated only in part stays.
     """
     columns = [c for c in docs.columns if c != "text"]
-    left = remove_earlier_strings(docs.withColumn("no_text", F.col("text").isNull()), carry=(*columns, "no_text"))
-    text, cut = F.col("kept").cast("string"), F.col("n_removed") > 0
-    text = F.when(cut, F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit(""))).when(~F.col("carried.no_text"), text)
-    new = {"text": text, "n_chars": F.when(cut, F.length(text)).otherwise(F.col("carried.n_chars"))}
+    left = remove_earlier_strings(docs.withColumn("no_text", F.col("text").isNull()), carry=(*columns, "no_text"),
+                                  whole_characters=True)
+    text = F.when(~F.col("carried.no_text"), F.col("kept").cast("string"))
+    new = {"text": text, "n_chars": F.when(F.col("n_removed") > 0, F.length(text)).otherwise(F.col("carried.n_chars"))}
     return left.select([new[c].cast(docs.schema[c].dataType).alias(c) if c in new else F.col(f"carried.`{c}`")
                         for c in docs.columns])
 

@@ -137,7 +137,15 @@ def _earlier_windows(strings: pa.Table, window: int) -> list[tuple[int, int, int
     return found
 
 
-def _remove_bytes(block: Block, covered: list[np.ndarray]) -> dict[str, pa.Array]:
+def _whole_characters(text: bytes, gone: np.ndarray) -> np.ndarray:
+    """The marks of ``gone`` on characters of which every byte is marked."""
+    starts = np.flatnonzero((np.frombuffer(text, dtype=np.uint8) & 0xC0) != 0x80)
+    return np.repeat(np.logical_and.reduceat(gone, starts), np.diff(np.append(starts, len(text))))
+
+
+def _remove_bytes(block: Block, covered: list[np.ndarray], whole_characters: bool) -> dict[str, pa.Array]:
+    if whole_characters:
+        covered = [_whole_characters(text, gone) if gone.any() else gone for text, gone in zip(block.texts, covered)]
     kept, spans = [], []
     for text, gone in zip(block.texts, covered):
         edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8))).tolist()
@@ -149,12 +157,14 @@ def _remove_bytes(block: Block, covered: list[np.ndarray]) -> dict[str, pa.Array
 
 
 def remove_earlier_strings(docs: DataFrame, window: int = 50, id_column: str = "doc_id", text_column: str = "text",
-                           carry: tuple[str, ...] = ()) -> DataFrame:
+                           carry: tuple[str, ...] = (), whole_characters: bool = False) -> DataFrame:
     """Return ``id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept`` (the bytes left) and ``carried``.
 
-    ``kept`` is binary, as a removed string may end within a character.
+    ``kept`` is binary, as a removed string may end within a character.  With
+    ``whole_characters``, characters that are repeated only in part stay.
     ``carried`` is a struct with the columns of ``docs`` named in ``carry``.
     """
     units = Units(window, min(window, INNER_BYTES), words=False)
-    return covered_units(docs, units, lambda s: _earlier_windows(s, window), _remove_bytes,
+    return covered_units(docs, units, lambda s: _earlier_windows(s, window),
+                         lambda block, covered: _remove_bytes(block, covered, whole_characters),
                          "n_bytes long, n_removed long, n_spans long, kept binary", id_column, text_column, carry)

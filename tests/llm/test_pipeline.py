@@ -36,6 +36,15 @@ def test_copies_leave_one_document(spark):
     assert {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_strings(spark, docs, SCALE).collect()}[4] == ""
 
 
+def test_cuts_leave_characters_whole(spark):
+    passage = " ".join(f"word{i}" for i in range(20))
+    # Made up for the test: the replacement character stands in the source text; "ä" and "ö" share their first byte.
+    rows = [(1, f"{passage}ä one"), (2, f"a \ufffd b {passage}ö two"), (3, f"語{passage}"), (4, f"誟{passage}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_strings(spark, docs, SCALE).collect()}
+    assert found == {1: rows[0][1], 2: "a \ufffd b ö two", 3: "語", 4: "誟"}
+
+
 def test_packed_pieces_hold_the_tokens_of_their_documents(spark):
     docs = documents(spark, invented_texts())
     ids = defaultdict(list)
