@@ -70,7 +70,7 @@ def _sign_hashes(vectors: DataFrame, planes: int, tables: int, seed: int) -> Dat
     return vectors.mapInArrow(run, f"id long, copies long, vector {kind}, labels array<long>")
 
 
-def link_similar_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.999, id_column: str = "vec_id",
+def link_similar_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.999999, id_column: str = "vec_id",
                          vector_column: str = "embedding", seed: int = 11) -> DataFrame:
     """Return ``id_column``, ``n_links``, ``component_id`` and ``kept`` for each row."""
     tables = StoredTables(vectors.sparkSession, "embedding-dedup")

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from pitstop.llm import buckets
+from pitstop.llm import buckets, queries
 from pitstop.llm.components import connected_components
 from pitstop.llm.embedding_dedup import link_similar_vectors
 from pitstop.llm.exact_dedup import group_equal_texts
@@ -64,6 +64,16 @@ def test_similar_vectors(spark, block_rows):
     assert found == {i: (n[i], r, r == i) for i, r in root.items()}
 
 
+def test_pairs_right_at_the_threshold_are_all_linked(spark, scratch_dir):
+    rng = np.random.default_rng(2)
+    a, b = np.linalg.qr(rng.normal(size=(5000, 64, 2)))[0].transpose(2, 0, 1)
+    near = 0.950001 * a + np.sqrt(1 - 0.950001**2) * b
+    rows = [(i, v) for i, v in enumerate(np.concatenate([a, near]).tolist())]
+    spark.createDataFrame(rows, "vec_id long, embedding array<double>").write.parquet(f"{scratch_dir}/embeddings.parquet")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in queries.similar_embeddings(spark, scratch_dir).collect()}
+    assert found == {i: (1, i % 5000) for i in range(10_000)}
+
+
 def test_equal_documents(spark):
     texts = invented_texts(6) + ["y" * 64, "y" * 64, "y" * 65, "z" * 1088, "z" * 1088, "z" * 20_000 + "a", "z" * 20_000 + "b"]
     docs = documents(spark, texts)
