@@ -24,9 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitstop.llm.batches import text_slices, texts_of
-from pitstop.llm.word_hashes import word_hashes, word_spans
+from pitstop.llm.word_hashes import mixed, word_hashes, word_spans
 
 PASSAGE_BYTES = 400
+TERM_KINDS = 128  # groups that words are dealt to by their hash
 
 
 def _byte_kinds() -> np.ndarray:
@@ -40,13 +41,24 @@ def _byte_kinds() -> np.ndarray:
 
 _KINDS = _byte_kinds()
 _N_KINDS = int(_KINDS.max()) + 1
-FEATURES = _N_KINDS + 1
+FEATURES = _N_KINDS + 1 + TERM_KINDS
+
+
+def _foreign_strings(data: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the characters beyond ASCII, and a hash of the six bytes from each, if its text has as many."""
+    at = np.flatnonzero(data[:-5] >= 0xC0)
+    at = at[owner[at] == owner[at + 5]]
+    strings = np.zeros((len(at), 8), dtype=np.uint8)
+    for i in range(6):
+        strings[:, i] = data[at + i]
+    return at, mixed(strings.view("<u8")[:, 0])
 
 
 def passage_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Features of each passage, and the first passage of each text.
 
-    The features are the shares of each kind of byte and of words that repeat the word before.
+    The features are the shares of each kind of byte, of words that repeat the word before, and of
+    each group of terms.  Terms are words and, for scripts without spaces, short strings beyond ASCII.
     A text is cut into passages of about equal length, ``PASSAGE_BYTES`` at most.
     """
     data = [t.encode("utf-8", "replace") for t in texts]
@@ -58,12 +70,18 @@ def passage_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     passage = first[text] + place * passages[text] // np.maximum(sizes[text], 1)
     joined, total = np.frombuffer(b"".join(data), dtype=np.uint8), int(passages.sum())
     counts = np.bincount(passage * _N_KINDS + _KINDS[joined], minlength=total * _N_KINDS).reshape(total, _N_KINDS)
-    starts, ends = word_spans(joined)
-    words, at = word_hashes(joined, starts, ends), passage[starts]
-    again = np.concatenate([[False], words[1:] == words[:-1]])[:len(words)]
+    spaced = np.frombuffer(b"".join([d + b" " for d in data]), dtype=np.uint8)
+    owner = np.repeat(np.arange(len(texts)), sizes + 1)
+    starts, ends = word_spans(spaced)
+    words, at = word_hashes(spaced, starts, ends), passage[starts - owner[starts]]
+    again = np.concatenate([[False], (words[1:] == words[:-1]) & (owner[starts[1:]] == owner[starts[:-1]])])[:len(words)]
     repeated = np.bincount(at, weights=again, minlength=total) / np.maximum(np.bincount(at, minlength=total), 1)
-    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    return np.sqrt(np.column_stack([shares, repeated])), first
+    foreign, strings = _foreign_strings(spaced, owner)
+    kinds = (np.concatenate([words, strings]) % np.uint64(TERM_KINDS)).astype(np.int64)
+    at = np.concatenate([at, passage[foreign - owner[foreign]]])
+    terms = np.bincount(at * TERM_KINDS + kinds, minlength=total * TERM_KINDS).reshape(total, TERM_KINDS)
+    shares, terms = (n / np.maximum(n.sum(axis=1, keepdims=True), 1) for n in (counts, terms))
+    return np.sqrt(np.column_stack([shares, repeated, terms])), first
 
 
 def _features_in_slices(texts: list[str], limit: int = 1 << 18) -> tuple[np.ndarray, np.ndarray]:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from pitstop.llm import queries
-from pitstop.llm.quality import fit_quality_model, score_quality
+from pitstop.llm.quality import fit_quality_model, score_quality, train_attention
 from tests.llm.cases import documents, invented_texts
 
 SCALE = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -33,3 +35,19 @@ def test_one_kind_of_label_decides_nothing(spark):
     model = fit_quality_model(docs, spark.createDataFrame([(0, 1)], "doc_id long, quality int"))
     assert {r.quality_score for r in score_quality(docs, model).collect()} == {0.5}
     assert score_quality(docs.limit(0), model).count() == 0
+
+
+@pytest.mark.parametrize(("letters", "space"), [("abcdefghijklmnopqrstuvwxyz", " "), ("天地人山水火木金土日月星風雨雲雪", "")])
+def test_labels_that_depend_on_wording_are_learned(letters, space):
+    rng = np.random.default_rng(5)
+    words = ["".join(rng.choice(list(letters), 5)) for _ in range(90)]  # made up for the test
+    labels = rng.integers(0, 2, 900)
+    texts = [space.join(rng.choice(words[30 * k:30 * k + 60], 80)) for k in labels]
+    score = train_attention(texts[:600], labels[:600].astype(float)).score(texts[600:])
+    assert ((score > 0.5) == labels[600:]).mean() >= 0.95
+
+
+def test_scores_do_not_depend_on_the_texts_around():
+    texts = [t or "" for t in invented_texts()]
+    model = train_attention(texts, np.arange(len(texts)) % 2.0, epochs=2)
+    assert np.allclose(model.score(texts), [model.score([t])[0] for t in texts])
