@@ -16,17 +16,20 @@ from pitstop.llm.byte_bpe import decode_ids, encode_texts
 from pitstop.llm.chat_format import format_conversations, loss_text, parse_turns
 from pitstop.llm.embedding_dedup import link_similar_vectors
 from pitstop.llm.exact_dedup import group_equal_texts
+from pitstop.llm.lexical_search import rank_documents
 from pitstop.llm.minhash_dedup import link_similar_documents
 from pitstop.llm.packing import cut_pieces, pack_pieces
 from pitstop.llm.quality import AttentionModel, fit_quality_model, score_quality
 from pitstop.llm.substring_dedup import remove_repeated_words
 from pitstop.llm.suffix_dedup import remove_earlier_strings
 from pitstop.llm.token_counts import count_tokens
+from pitstop.llm.toxicity import fit_toxicity_model, score_toxicity
 from pitstop.sources.tables import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 GOOD_SCORE = 0.3  # documents below it count as bad
+TOXIC_SCORE = 0.5  # documents from it on count as toxic
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -127,3 +130,17 @@ def documents_without_earlier_strings(spark: SparkSession, tables_dir: str, wind
     """What is left of every document without byte strings that earlier documents hold."""
     left = remove_earlier_strings(_read(spark, tables_dir, "documents"), window)
     return left.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", _sha256(F.col("kept")).alias("kept_sha256"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of all ids is never learned from."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    model = fit_toxicity_model(docs, _read(spark, tables_dir, "labels").where(~_held_out()))
+    return score_toxicity(docs, model).select(
+        "doc_id", _held_out().alias("held_out"), F.col("toxicity_score").alias("score"),
+        (F.col("toxicity_score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
+    """The documents closest to each benchmark item, as a first look at what a corpus holds of a benchmark."""
+    return rank_documents(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"), top)
