@@ -17,9 +17,10 @@ entity over dates yields the value on every date.  The shuffled volume is
 entity-days plus the output grid, independent of the number of dates times
 orders, and no task holds more than one entity's dates.
 
-Dimension attributes (province, sector, ...) are today's values: the inputs
-keep no history for them, so only snapshots stored on their own day are
-fully point-in-time correct for those columns.
+Dimension attributes (province, sector, ...) are today's values unless the
+caller passes the profile history; then each date takes the profile of its own
+run.  Likewise an order counts as fraud by the flag that its loads carry, or,
+with chargebacks, from the first run after one was reported.
 """
 
 from __future__ import annotations
@@ -37,7 +38,8 @@ from pitstop.operators.entities import (
     prior_order_stats,
     with_envelope,
 )
-from pitstop.operators.orders import current_orders, order_versions
+from pitstop.operators.orders import NEXT, current_orders, order_versions
+from pitstop.operators.profiles import profile_at
 
 SUM = "decimal(38,2)"
 MONEY_SUM = "decimal(28,2)"
@@ -67,6 +69,16 @@ def version_intervals(orders: DataFrame, cut_hours: int = 2, final_knowledge: bo
     )
 
 
+def _narrow(orders: DataFrame, *columns: str) -> DataFrame:
+    """The named columns, and when each version was superseded if that is known already."""
+    return orders.select("order_id", "created_at", "loaded_at", *columns, *[c for c in orders.columns if c == NEXT])
+
+
+def _run_time(cut_hours: int) -> Column:
+    """When the run of each row's snapshot date reads its inputs."""
+    return F.col("snapshot_date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(cut_hours))
+
+
 def _date_grid(entities: DataFrame, since: Column, start: str, end: str) -> DataFrame:
     """Each entity paired with every date in ``[start, end]`` from ``since`` on."""
     first = F.greatest(date_lit(start), F.coalesce(since, date_lit(start)))
@@ -114,6 +126,7 @@ def shopper_backfill(
     grid: DataFrame | None = None,
     cut_hours: int = 2,
     final_knowledge: bool = False,
+    profiles: DataFrame | None = None,
 ) -> DataFrame:
     """Daily shopper snapshots for every date in ``[start, end]``.
 
@@ -124,9 +137,11 @@ def shopper_backfill(
     ``grid`` optionally restricts the output to given ``(uuid,
     snapshot_date)`` pairs inside the range, e.g. the pairs a training set
     needs, so daily snapshots never have to be materialised for every entity.
+    ``profiles`` are the versions of shopper profiles; each date then shows the
+    profile of its own run, null before the first one.
     """
     lo_d, hi_d = _bounds(start, end)
-    o = orders.select("order_id", "shopper_uuid", "created_at", "order_value", "loaded_at")
+    o = _narrow(orders, "shopper_uuid", "order_value")
     v = version_intervals(o, cut_hours, final_knowledge).where(F.col("created_at").isNotNull())
     c = F.to_date("created_at")
     val = F.col("order_value").cast(MONEY_SUM)
@@ -186,6 +201,8 @@ def shopper_backfill(
             (F.col("snapshot_date") >= lo_d) & (F.col("snapshot_date") < hi_d)
             & (F.col("registration_date").isNull() | (F.col("registration_date") <= F.col("snapshot_date")))
         )
+    if profiles is not None:
+        g = profile_at(g, profiles, "uuid", ["date_of_birth", "province", "registration_date"], _run_time(cut_hours))
     r = _running(per_day, g, "uuid", sums, ["open_max"], ["closed_max"])
     d = F.col("snapshot_date")
     has = F.col("n_life") > 0
@@ -217,33 +234,50 @@ def merchant_backfill(
     version: str = "v1",
     grid: DataFrame | None = None,
     cut_hours: int = 2,
+    profiles: DataFrame | None = None,
+    chargebacks: DataFrame | None = None,
 ) -> DataFrame:
     """Daily merchant snapshots for every date in ``[start, end]``.
 
     Each date's rates use orders placed in ``[d-60, d)`` and known at the
     date's run.  A hot merchant is one key among the pre-aggregated
     (merchant, date) events, never a hot task.
+
+    ``profiles`` are the versions of merchant profiles; each date then shows
+    the profile of its own run.  With ``chargebacks`` (``order_id``,
+    ``reported_at``) an order counts as fraud from the first run after its
+    first report, whatever its flag says.
     """
     lo_d, hi_d = _bounds(start, end)
-    o = orders.select("order_id", "merchant_id", "created_at", "is_fraud", "is_rejected", "loaded_at")
+    o = _narrow(orders, "merchant_id", "is_fraud", "is_rejected")
     v = version_intervals(o, cut_hours).where(F.col("created_at").isNotNull() & F.col("merchant_id").isNotNull())
     c = F.to_date("created_at")
     lo = F.greatest(F.col("_from"), F.date_add(c, 1), lo_d)
     hi = F.least(F.coalesce(F.col("_to"), hi_d), hi_d, F.date_add(c, 61))
     one = F.lit(1).cast("long")
-    fr = (F.col("is_fraud") == 1).cast("long")
-    rj = (F.col("is_rejected") == 1).cast("long")
-    fr0 = F.coalesce(fr, F.lit(0).cast("long"))
-    rj0 = F.coalesce(rj, F.lit(0).cast("long"))
+    zero = F.lit(0).cast("long")
+    rj0 = F.when(F.col("is_rejected") == 1, one).otherwise(zero)
+    if chargebacks is None:
+        known = F.when(F.col("is_fraud") == 1, lo)
+    else:
+        first = chargebacks.groupBy("order_id").agg(F.min("reported_at").alias("_reported"))
+        v = v.join(first, "order_id", "left")
+        known = F.greatest(lo, F.when(F.col("_reported").isNotNull(), _ceil_date(F.col("_reported") - F.expr(f"INTERVAL {int(cut_hours)} HOURS"))))
+        known = F.when(F.col("_reported").isNotNull(), known)
+    at_once, later = known <= lo, (known > lo) & (known < hi)
+    fr0 = F.when(at_once, one).otherwise(zero)
+    fr_end = F.when(at_once | later, one).otherwise(zero)
 
     def ev(d, n, f, r):
         return F.struct(d.alias("snapshot_date"), n.alias("n_window"), f.alias("n_fraud"), r.alias("n_rejected"))
 
     live = lo < hi
-    events = F.array(ev(F.when(live, lo), one, fr0, rj0), ev(F.when(live & (hi < hi_d), hi), -one, -fr0, -rj0))
+    events = [ev(F.when(live, lo), one, fr0, rj0), ev(F.when(live & (hi < hi_d), hi), -one, -fr_end, -rj0)]
+    if chargebacks is not None:
+        events.append(ev(F.when(live & later, known), zero, one, zero))
     sums = ["n_window", "n_fraud", "n_rejected"]
     per_day = (
-        v.select("merchant_id", F.inline(events))
+        v.select("merchant_id", F.inline(F.array(*events)))
         .where(F.col("snapshot_date").isNotNull())
         .groupBy("merchant_id", "snapshot_date")
         .agg(*[F.sum(s).alias(s) for s in sums])
@@ -256,6 +290,8 @@ def merchant_backfill(
             (F.col("snapshot_date") >= lo_d) & (F.col("snapshot_date") < hi_d)
             & (F.col("onboarding_date").isNull() | (F.col("onboarding_date") <= F.col("snapshot_date")))
         )
+    if profiles is not None:
+        g = profile_at(g, profiles, "merchant_id", ["sector", "subsector", "platform", "risk_category"], _run_time(cut_hours))
     r = _running(per_day, g, "merchant_id", sums, [], [])
     d = F.col("snapshot_date")
     out = r.select(
@@ -281,7 +317,7 @@ def order_backfill(orders: DataFrame, start: str, end: str, run_ts, version: str
     :func:`prior_order_stats`.
     """
     lo_d, hi_d = _bounds(start, end)
-    o = orders.select("order_id", "shopper_uuid", "created_at", "order_value", "loaded_at")
+    o = _narrow(orders, "shopper_uuid", "order_value")
     v = version_intervals(o, cut_hours).where(F.col("created_at").isNotNull())
     c = F.to_date("created_at")
     lo = F.greatest(F.col("_from"), F.date_add(c, 1), lo_d)

@@ -3,6 +3,9 @@
 Raw loads repeat rows (a load delivered twice) and re-deliver orders with
 corrected flags.  Rows equal in ``order_id`` and ``loaded_at`` are copies, so
 "the row with the greatest ``loaded_at``" fully determines an order's state.
+
+``order_versions`` finds this out once.  Its result, stored, may replace the raw
+loads everywhere: the functions here then only filter it.
 """
 
 from __future__ import annotations
@@ -13,6 +16,9 @@ from pyspark.sql import functions as F
 from pitstop.functions.dates import ts_lit
 
 
+NEXT = "next_loaded_at"
+
+
 def latest_per_key(df: DataFrame, keys: list[str], order_by: list[Column]) -> DataFrame:
     """Keep one row per ``keys``: the first under ``order_by``.
 
@@ -25,6 +31,8 @@ def latest_per_key(df: DataFrame, keys: list[str], order_by: list[Column]) -> Da
 
 def current_orders(orders: DataFrame) -> DataFrame:
     """One row per ``order_id``: its latest-loaded version, columns as stored."""
+    if NEXT in orders.columns:
+        return orders.where(F.col(NEXT).isNull()).drop(NEXT)
     return latest_per_key(orders, ["order_id"], [F.col("loaded_at").desc()])
 
 
@@ -35,6 +43,8 @@ def orders_as_known_at(orders: DataFrame, known_at) -> DataFrame:
     orders first loaded later are absent and later corrections not applied.
     """
     cut = known_at if isinstance(known_at, Column) else ts_lit(known_at)
+    if NEXT in orders.columns:
+        return orders.where((F.col("loaded_at") <= cut) & (F.col(NEXT).isNull() | (F.col(NEXT) > cut))).drop(NEXT)
     return current_orders(orders.where(F.col("loaded_at") <= cut))
 
 
@@ -47,10 +57,12 @@ def order_versions(orders: DataFrame) -> DataFrame:
     ``loaded_at <= T < next_loaded_at``.  Copies are collapsed in the same
     window pass, so the whole step costs one shuffle on ``order_id``.
     """
+    if NEXT in orders.columns:
+        return orders
     w = Window.partitionBy("order_id").orderBy("loaded_at")
     nxt = F.lead("loaded_at").over(w)
     return (
-        orders.withColumn("next_loaded_at", nxt)
+        orders.withColumn(NEXT, nxt)
         # of several copies keep the last, whose successor is the next version
-        .where(F.col("next_loaded_at").isNull() | (F.col("next_loaded_at") != F.col("loaded_at")))
+        .where(F.col(NEXT).isNull() | (F.col(NEXT) != F.col("loaded_at")))
     )

@@ -28,19 +28,22 @@ def feature_requests(spine: DataFrame, spine_key: str, entity_key: str, availabl
 
 
 def shopper_features_as_of_events(
-    spine: DataFrame, shoppers: DataFrame, orders: DataFrame, start: str, end: str, run_ts: str
+    spine: DataFrame, shoppers: DataFrame, orders: DataFrame, start: str, end: str, run_ts: str, **known: DataFrame
 ) -> DataFrame:
-    """Shopper daily-snapshot rows for exactly the (shopper, date) pairs of the spine."""
+    """Shopper daily-snapshot rows for exactly the (shopper, date) pairs of the spine.
+
+    ``known`` may hold what the backfill takes to respect when things became known.
+    """
     req = feature_requests(spine, "shopper_uuid", "uuid")
-    return shopper_backfill(shoppers, orders, start, end, run_ts, grid=req)
+    return shopper_backfill(shoppers, orders, start, end, run_ts, grid=req, **known)
 
 
 def merchant_features_as_of_events(
-    spine: DataFrame, merchants: DataFrame, orders: DataFrame, start: str, end: str, run_ts: str
+    spine: DataFrame, merchants: DataFrame, orders: DataFrame, start: str, end: str, run_ts: str, **known: DataFrame
 ) -> DataFrame:
     """Merchant daily-snapshot rows for exactly the (merchant, date) pairs of the spine."""
     req = feature_requests(spine, "merchant_id", "merchant_id")
-    return merchant_backfill(merchants, orders, start, end, run_ts, grid=req)
+    return merchant_backfill(merchants, orders, start, end, run_ts, grid=req, **known)
 
 
 def training_set(

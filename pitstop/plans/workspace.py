@@ -14,7 +14,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pitstop.sources.tables import load_source
 
@@ -44,12 +44,16 @@ def store_root(spark: SparkSession, tables_dir: str, job: str) -> str:
 
 
 class Tables:
-    """Lazy typed access to the input tables under one folder."""
+    """Lazy typed access to the input tables under one folder.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+    Tables given by name are used in place of those in the folder, as when an
+    earlier step has prepared them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, **prepared: DataFrame):
+        self.spark, self.root, self.prepared = spark, root, prepared
 
     def __getattr__(self, name: str):
         if name.startswith("_"):
             raise AttributeError(name)
-        return load_source(self.spark, self.root, name)
+        return self.prepared[name] if name in self.prepared else load_source(self.spark, self.root, name)

@@ -4,6 +4,7 @@ Snapshot layout::
 
     <root>/features/<entity>/snapshot_date=YYYY-MM-DD/part-*.parquet
     <root>/features/training_sets/<domain>/snapshot_date=YYYY-MM-DD/...
+    <root>/history/<entity>/
     <root>/registry/feature_metadata.json/
     <root>/audit/quality_reports/snapshot_date=YYYY-MM-DD/
 
@@ -44,6 +45,15 @@ def training_set_path(root: str, domain: str) -> str:
     return f"{root.rstrip('/')}/features/training_sets/{domain}"
 
 
+def history_path(root: str, entity: str) -> str:
+    return f"{root.rstrip('/')}/history/{entity}"
+
+
+def write_history(versions: DataFrame, root: str, entity: str, key: str) -> None:
+    """Replace an entity's profile history, in sorted ranges of its key."""
+    versions.repartitionByRange(key).sortWithinPartitions(key, "valid_from").write.mode("overwrite").parquet(history_path(root, entity))
+
+
 def quality_report_path(root: str) -> str:
     return f"{root.rstrip('/')}/audit/quality_reports"
 

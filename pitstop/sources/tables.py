@@ -50,6 +50,14 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
         ("case_id", _L), ("shopper_uuid", _S), ("opened_at", _TS), ("amount_due", _MONEY),
         ("closed_at", _TS), ("recovered", _I), ("agent_notes", _S),
     ),
+    "shopper_profile_changes": _schema(
+        ("uuid", _S), ("changed_at", _TS), ("date_of_birth", _D), ("province", _S), ("registration_date", _D),
+    ),
+    "merchant_profile_changes": _schema(
+        ("merchant_id", _S), ("changed_at", _TS), ("sector", _S), ("subsector", _S), ("platform", _S),
+        ("risk_category", _S),
+    ),
+    "fraud_chargebacks": _schema(("order_id", _L), ("reported_at", _TS), ("channel", _S)),
     "feature_metadata": _schema(
         ("feature_name", _S), ("entity", _S), ("feature_version", _S), ("data_type", _S),
         ("description", _S), ("owner", _S), ("tags", T.ArrayType(_S)),

@@ -11,7 +11,8 @@ import pandas as pd
 
 TABLES = [
     "dim_shoppers", "dim_merchants", "fact_orders", "order_landing", "credit_outcomes",
-    "collection_cases", "feature_metadata", "score_models",
+    "collection_cases", "feature_metadata", "score_models", "shopper_profile_changes", "merchant_profile_changes",
+    "fraud_chargebacks",
 ]
 
 
