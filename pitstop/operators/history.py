@@ -307,25 +307,89 @@ def merchant_backfill(
     return with_envelope(out, F.col("merchant_id"), d, run_ts, version, MERCHANT_FEATURES)
 
 
-def order_backfill(orders: DataFrame, start: str, end: str, run_ts, version: str = "v1", cut_hours: int = 2) -> DataFrame:
-    """Daily order-entity snapshots for every date in ``[start, end]``.
+def order_feature_spans(orders: DataFrame, start: str, end: str, cut_hours: int = 2) -> DataFrame:
+    """Features of every order for the spans of snapshot dates in ``[start, end]`` over which they stay as they are.
 
-    The output holds every order placed before each date, so it is as large
-    as the union of the single-date snapshots; each known order version is
-    expanded over exactly the dates that see it, and prior history is then
-    computed per (shopper, date) with the hour-split windows of
-    :func:`prior_order_stats`.
+    Columns: ``order_id``, ``created_at``, ``from_date`` (inclusive), ``to_date`` (exclusive) and the order features.
+
+    An order's features change after its first snapshot only if an earlier
+    order of the same shopper arrives late, is corrected or disappears.  Orders
+    that arrive on time never do this: they are known before any later one.
+    So the dates of such disturbances cut the range into spans per shopper,
+    mostly one, and history is computed once for each span instead of each date.
     """
     lo_d, hi_d = _bounds(start, end)
-    o = _narrow(orders, "shopper_uuid", "order_value")
-    v = version_intervals(o, cut_hours).where(F.col("created_at").isNotNull())
-    c = F.to_date("created_at")
-    lo = F.greatest(F.col("_from"), F.date_add(c, 1), lo_d)
-    hi = F.least(F.coalesce(F.col("_to"), hi_d), hi_d)
-    rows = v.where(lo < hi).select(
-        "order_id", "shopper_uuid", "created_at", "order_value",
-        F.explode(F.sequence(lo, F.date_sub(hi, 1), F.expr("INTERVAL 1 DAY"))).alias("snapshot_date"),
-    )
-    p = prior_order_stats(rows, ["shopper_uuid", "snapshot_date"])
-    p = p.select("order_id", "snapshot_date", *order_feature_columns())
+    v = version_intervals(_narrow(orders, "shopper_uuid", "order_value"), cut_hours).where(F.col("created_at").isNotNull())
+    on_time = F.greatest(F.date_add(F.to_date("created_at"), 1), lo_d)
+    v = v.select("order_id", "shopper_uuid", "created_at", "order_value", F.greatest("_from", on_time).alias("_lo"),
+                 F.least(F.coalesce("_to", hi_d), hi_d).alias("_hi")).where("_lo < _hi")
+    # corrections that leave these columns alone continue the version before
+    by_order = Window.partitionBy("order_id").orderBy("_lo")
+    same = F.struct("shopper_uuid", "created_at", "order_value", F.col("_lo").alias("_end"))
+    before = F.lag(F.struct("shopper_uuid", "created_at", "order_value", F.col("_hi").alias("_end"))).over(by_order)
+    v = v.withColumn("_opens", (before.isNull() | ~same.eqNullSafe(before)).cast("int"))
+    v = v.withColumn("_version", F.sum("_opens").over(by_order)).groupBy("order_id", "_version", "shopper_uuid", "created_at", "order_value").agg(
+        F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
+    disturbed = F.array(F.when(F.col("_lo") > on_time, F.col("_lo")), F.when(F.col("_hi") < hi_d, F.col("_hi")))
+    cuts = v.select(F.col("shopper_uuid").alias("_shopper"), F.explode(disturbed).alias("_cut")).where("_cut IS NOT NULL") \
+        .groupBy("_shopper").agg(F.array_sort(F.collect_set("_cut")).alias("_cuts"))
+    starts = F.array_union(F.array(lo_d), F.coalesce("_cuts", F.array().cast("array<date>")))
+    spans = F.transform("_starts", lambda d, i: F.struct(d.alias("_span"), F.coalesce(F.get("_starts", i + 1), hi_d).alias("_span_end")))
+    rows = v.join(cuts, F.col("shopper_uuid").eqNullSafe(F.col("_shopper")), "left").withColumn("_starts", starts).select(
+        "order_id", "shopper_uuid", "created_at", "order_value", "_lo", "_hi",
+        F.inline(F.filter(spans, lambda x: (x["_span"] < F.col("_hi")) & (x["_span_end"] > F.col("_lo")))))
+    p = prior_order_stats(rows, ["shopper_uuid", "_span"])
+    return p.select("order_id", "created_at", F.greatest("_lo", "_span").alias("from_date"), F.least("_hi", "_span_end").alias("to_date"),
+                    *order_feature_columns())
+
+
+def order_backfill(
+    orders: DataFrame, start: str, end: str, run_ts, version: str = "v1", cut_hours: int = 2, dates: list[str] | None = None
+) -> DataFrame:
+    """Daily order-entity snapshots for every date in ``[start, end]``, or for those of ``dates``.
+
+    The output holds every order placed before each date, so it is as large
+    as the union of the single-date snapshots; the features are computed per
+    span of equal dates and copied to the dates last.
+    """
+    days = F.sequence("from_date", F.date_sub("to_date", 1), F.expr("INTERVAL 1 DAY"))
+    if dates is not None:
+        days = F.array_intersect(days, F.array(*[date_lit(d) for d in dates]))
+    p = order_feature_spans(orders, start, end, cut_hours).select("order_id", F.explode(days).alias("snapshot_date"), *ORDER_FEATURES)
     return with_envelope(p, F.col("order_id"), F.col("snapshot_date"), run_ts, version, ORDER_FEATURES)
+
+
+def order_changes(orders: DataFrame, start: str, end: str, cut_hours: int = 2) -> DataFrame:
+    """Order rows that differ between each date's snapshot and the one before, for ``start`` to ``end``.
+
+    Columns: ``entity_id``, ``snapshot_date``, ``change``, ``n_changed_features`` and the features on that date.
+    ``change`` is ``removed``, ``changed``, or for rows that the day before lacks ``new`` (placed that day) or
+    ``late``.  Changes are where the spans of equal features meet, so no snapshot is ever built or compared.
+    """
+    spans = order_feature_spans(orders, start, end, cut_hours)
+    w = Window.partitionBy("order_id").orderBy("from_date")
+    s = spans.withColumns({"_before": F.lag(F.struct("to_date", *ORDER_FEATURES)).over(w), "_next": F.lead("from_date").over(w)})
+    follows = F.coalesce(F.col("_before.to_date") == F.col("from_date"), F.lit(False))
+
+    def differs(feature: str) -> Column:
+        old, new = F.col(f"_before.{feature}"), F.col(feature)
+        if spans.schema[feature].dataType.typeName() == "double":
+            far = F.abs(old - new) > 1e-9 * F.greatest(F.abs(old), F.abs(new))
+            return F.coalesce(far, old.isNull() != new.isNull()).cast("int")
+        return (~old.eqNullSafe(new)).cast("int")
+
+    n_differ = sum((differs(f) for f in ORDER_FEATURES), F.lit(0))
+    placed = F.date_add(F.to_date("created_at"), 1) == F.col("from_date")
+    kind = F.when(follows, "changed").when(placed, "new").otherwise("late")
+
+    def row(date: Column, change: Column, n: Column, values: list[Column]) -> Column:
+        return F.struct(date.alias("snapshot_date"), change.alias("change"), n.alias("n_changed_features"),
+                        *[c.alias(f) for c, f in zip(values, ORDER_FEATURES)])
+
+    appears = (F.col("from_date") > date_lit(start)) & (~follows | (n_differ > 0))
+    leaves = (F.col("to_date") <= date_lit(end)) & ~F.coalesce(F.col("_next") == F.col("to_date"), F.lit(False))
+    n_all = F.lit(len(ORDER_FEATURES))
+    rows = F.array(
+        F.when(appears, row(F.col("from_date"), kind, F.when(follows, n_differ).otherwise(n_all), [F.col(f) for f in ORDER_FEATURES])),
+        F.when(leaves, row(F.col("to_date"), F.lit("removed"), n_all, [F.lit(None).cast(spans.schema[f].dataType) for f in ORDER_FEATURES])))
+    return s.select(F.col("order_id").cast("string").alias("entity_id"), F.inline(rows)).where("snapshot_date IS NOT NULL")
