@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from pitstop.functions.dates import date_lit
 from pitstop.operators.entities import merchant_features, order_features, shopper_features
-from pitstop.operators.history import merchant_backfill, shopper_backfill
+from pitstop.operators.history import merchant_backfill, order_backfill, shopper_backfill
 from pitstop.operators.orders import current_orders, orders_as_known_at
-from pitstop.plans.workspace import Tables, store_root
+from pitstop.plans.workspace import Tables, shared_store, store_root
 from pitstop.sources import store
 
 AS_OF = "2025-07-01"
@@ -53,28 +53,38 @@ def own_run_ts(cut_hours: int = 2):
     return F.col("snapshot_date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(cut_hours))
 
 
-def shopper_snapshots_for_dates(t: Tables, dates: list[str], cut_hours: int = 2) -> DataFrame:
+def shopper_snapshots_for_dates(t: Tables, dates: list[str], cut_hours: int = 2, run_ts=None) -> DataFrame:
     """Shopper snapshots for several dates, each as its own 02:00 run built it.
 
     One pass over the order history serves all dates; ``created_at`` is each
-    date's own run time.
+    date's own run time, or ``run_ts``.
     """
     grid = t.dim_shoppers.select("uuid", F.explode(F.array(*[date_lit(d) for d in dates])).alias("snapshot_date"))
     return shopper_backfill(
-        t.dim_shoppers, t.fact_orders, min(dates), max(dates), own_run_ts(cut_hours), grid=grid, cut_hours=cut_hours
+        t.dim_shoppers, t.fact_orders, min(dates), max(dates), run_ts or own_run_ts(cut_hours), grid=grid, cut_hours=cut_hours
     )
 
 
-def merchant_snapshots_for_dates(t: Tables, dates: list[str], cut_hours: int = 2) -> DataFrame:
+def merchant_snapshots_for_dates(t: Tables, dates: list[str], cut_hours: int = 2, run_ts=None) -> DataFrame:
     """Merchant snapshots for several dates, each as its own 02:00 run built it."""
     grid = t.dim_merchants.select(
         "merchant_id", F.explode(F.array(*[date_lit(d) for d in dates])).alias("snapshot_date")
     )
     return merchant_backfill(
-        t.dim_merchants, t.fact_orders, min(dates), max(dates), own_run_ts(cut_hours), grid=grid, cut_hours=cut_hours
+        t.dim_merchants, t.fact_orders, min(dates), max(dates), run_ts or own_run_ts(cut_hours), grid=grid, cut_hours=cut_hours
     )
 
 
+def order_snapshots_for_dates(t: Tables, dates: list[str], cut_hours: int = 2, run_ts=None) -> DataFrame:
+    """Order snapshots for several dates, each as its own 02:00 run built it."""
+    return order_backfill(t.fact_orders, min(dates), max(dates), run_ts or own_run_ts(cut_hours), cut_hours=cut_hours, dates=dates)
+
+
+SNAPSHOTS_FOR_DATES = {
+    "shopper": shopper_snapshots_for_dates, "merchant": merchant_snapshots_for_dates, "order": order_snapshots_for_dates,
+}
+
+
 def _store_and_read(spark: SparkSession, df: DataFrame, root: str, entity: str, as_of: str) -> DataFrame:
     store.write_snapshot(df, root, entity)
     return store.read_snapshots(spark, root, entity, as_of, as_of)
@@ -82,7 +92,7 @@ def _store_and_read(spark: SparkSession, df: DataFrame, root: str, entity: str,
 
 def shopper_feature_snapshot(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, root: str | None = None) -> DataFrame:
     """Build one day's point-in-time-safe shopper snapshot and store it as that date's partition."""
-    root = root or store_root(spark, tables_dir, "shopper_feature_snapshot")
+    root = root or shared_store(spark, tables_dir)
     return _store_and_read(spark, build_shopper_snapshot(Tables(spark, tables_dir), as_of), root, "shopper", as_of)
 
 
@@ -97,7 +107,7 @@ def shopper_feature_snapshot_literal(spark: SparkSession, tables_dir: str, as_of
 
 def merchant_feature_snapshot(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, root: str | None = None) -> DataFrame:
     """Build one day's merchant snapshot with 60-day fraud and rejection rates and store it."""
-    root = root or store_root(spark, tables_dir, "merchant_feature_snapshot")
+    root = root or shared_store(spark, tables_dir)
     return _store_and_read(spark, build_merchant_snapshot(Tables(spark, tables_dir), as_of), root, "merchant", as_of)
 
 
@@ -108,7 +118,7 @@ def merchant_feature_snapshot_literal(spark: SparkSession, tables_dir: str, as_o
 
 def order_feature_snapshot(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, root: str | None = None) -> DataFrame:
     """Build the order-entity snapshot: each order's value, hour and its shopper's earlier history."""
-    root = root or store_root(spark, tables_dir, "order_feature_snapshot")
+    root = root or shared_store(spark, tables_dir)
     return _store_and_read(spark, build_order_snapshot(Tables(spark, tables_dir), as_of), root, "order", as_of)
 
 

@@ -3,9 +3,10 @@
 The store root comes from the session: ``pitstop.store.root`` if set,
 otherwise a ``pitstop`` folder inside the cluster's shared checkpoint
 directory (``spark.checkpoint.dir``).  Nothing is ever written to a
-machine-local temporary folder.  Each job gets its own sub-folder keyed by
-the input tables' location, so jobs and inputs never overwrite each other
-and a rerun of a job replaces exactly what its previous run wrote.
+machine-local temporary folder, save in a local-mode session that names no
+shared one.  Snapshots of all entities live in one shared store, from which
+exports, retrieval and reports read.  Jobs that store something of their own,
+such as a candidate version, get a sub-folder each.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitstop.sources.tables import load_source
+from pitstop.sources import fs
+from pitstop.sources.tables import load_source, table_path
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -43,6 +45,17 @@ def store_root(spark: SparkSession, tables_dir: str, job: str) -> str:
     return f"{base.rstrip('/')}/{tag}/{job}"
 
 
+def shared_store(spark: SparkSession, tables_dir: str) -> str:
+    """The one feature store that daily runs and backfills fill and all readers share.
+
+    Its place depends on the state of the input tables, so snapshots of former
+    inputs at the same location are never taken for those of the present ones.
+    """
+    inputs = [table_path(tables_dir, name) for name in ("dim_shoppers", "dim_merchants", "fact_orders")]
+    state = hashlib.sha1("\n".join(fs.file_states(spark, inputs)).encode()).hexdigest()[:12]
+    return store_root(spark, tables_dir, f"store-{state}")
+
+
 class Tables:
     """Lazy typed access to the input tables under one folder.
 

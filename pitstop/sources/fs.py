@@ -42,6 +42,16 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return out
 
 
+def file_states(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Path, size and time of change of the data files of each table, given as a file or folder."""
+    out = []
+    for path in paths:
+        fs, p = _fs_and_path(spark, path)
+        if fs.exists(p):
+            out += [f"{s.getPath()} {s.getLen()} {s.getModificationTime()}" for s in fs.listStatus(p)]
+    return sorted(out)
+
+
 def delete_owned(spark: SparkSession, path: str, owned: set[str]) -> bool:
     """Recursively delete ``path``, but only if this process wrote it.
 

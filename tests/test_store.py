@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pitstop.plans import storage
 from pitstop.plans.snapshots import build_shopper_snapshot
-from pitstop.plans.workspace import Tables, store_root
+from pitstop.plans.workspace import Tables, shared_store, store_root
 from pitstop.sources import store
 from tests.conftest import data_dir
 
@@ -51,13 +51,13 @@ def test_clustered_files_hold_disjoint_sorted_ranges(spark):
 def test_offline_layout_is_zero_padded_and_complete(spark):
     tables = data_dir("sf0.001")
     out = storage.offline_store_export(spark, tables)
-    root = store_root(spark, tables, "offline_store_export")
+    root = shared_store(spark, tables)
     assert os.listdir(store.offline_path(root, "shopper").replace("file:", "")) .count("year=2025") == 1
     months = os.listdir(store.offline_path(root, "shopper").replace("file:", "") + "/year=2025")
     assert months == ["month=06"]
     bad = out.where(F.date_format("snapshot_date", "dd") != F.col("day"))
     assert bad.count() == 0
-    assert out.count() == store.read_snapshots(spark, root, "shopper").count()
+    assert out.count() == store.read_snapshots(spark, root, "shopper", "2025-06-01", "2025-06-30").count()
 
 
 def test_feature_retrieval_same_from_both_layouts(spark):
