@@ -5,9 +5,9 @@ what is longer than a sequence.  ``pack_pieces`` then places pieces by the
 sum-of-squares rule: a piece goes where the squared numbers of open sequences
 per remaining gap sum to the least, which keeps gaps of all sizes available.
 
-Pieces are packed in shards of even size, in parallel.  Each shard leaves some
-sequences partly filled; their pieces are packed once more, together with
-those of other shards.
+Pieces are packed in shards where they lie, so their tokens are not shuffled.
+Each shard leaves some sequences partly filled; only their pieces are packed
+once more, together with those of other shards.
 
 A null or empty text is one piece that holds the separator only.  Every input
 row is packed; repeated rows and ids are packed as often as they occur.
@@ -17,9 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -122,23 +124,41 @@ def _place_in_best_order(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
     return min(found, key=lambda x: x[0].max())
 
 
-def _pack_shards(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Pack saved pieces shard by shard; ``gap`` is what stays free in a piece's sequence."""
+def _place(shard: pa.Table, capacity: int, first: int) -> pa.Table:
+    """Add the sequence (numbered from ``first``) and place of each piece, and what stays free in its sequence."""
+    lengths = shard.column("length").to_numpy()
+    sequence, offset = _place_in_best_order(lengths, capacity)
+    gap = capacity - np.bincount(sequence, weights=lengths).astype(np.int64)[sequence]
+    for name, values in (("sequence_id", sequence + first), ("offset", offset), ("gap", gap)):
+        shard = shard.append_column(name, pa.array(values))
+    return shard
+
+
+def _pack_where_they_lie(pieces: DataFrame, capacity: int, schema: str) -> DataFrame:
+    """Pack the pieces of each partition, one shard after the other; nothing is shuffled."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        first = TaskContext.get().partitionId() << 40
+        for batch in chain(batches, [None]):
+            held += [batch] if batch is not None else []
+            if held and (batch is None or sum(b.num_rows for b in held) >= SHARD_PIECES):
+                yield from _place(pa.Table.from_batches(held), capacity, first).to_batches()
+                first += sum(b.num_rows for b in held)
+                held = []
+
+    return pieces.mapInArrow(run, schema)
+
+
+def _pack_again(pieces: DataFrame, capacity: int, schema: str) -> DataFrame:
+    """Pack saved pieces of all partitions together, in shards of even size."""
     shards = max(1, -(-pieces.count() // SHARD_PIECES))
-    rows = pieces.select(*[c for c in pieces.columns if c not in ("sequence_id", "offset", "gap")]) \
-        .withColumn("shard", F.monotonically_increasing_id() % shards)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
+    rows = pieces.drop("sequence_id", "offset", "gap").withColumn("shard", F.monotonically_increasing_id() % shards)
 
     def run(shard: pa.Table) -> pa.Table:
-        lengths = shard.column("length").to_numpy()
-        sequence, offset = _place_in_best_order(lengths, capacity)
-        gap = capacity - np.bincount(sequence, weights=lengths).astype(np.int64)[sequence]
-        for name, values in (("sequence_id", sequence * shards + shard.column("shard")[0].as_py()),
-                             ("offset", offset), ("gap", gap)):
-            shard = shard.append_column(name, pa.array(values))
-        return shard
+        number = shard.column("shard")[0].as_py()
+        return _place(shard.drop_columns("shard"), capacity, number << 40)
 
-    return rows.groupBy("shard").applyInArrow(run, f"{schema}, sequence_id long, offset long, gap long").drop("shard")
+    return rows.groupBy("shard").applyInArrow(run, schema)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -148,9 +168,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     columns are kept, save former ones named as the results.
     """
     tables = StoredTables(pieces.sparkSession, "packing")
-    rows = tables.save(pieces.drop("sequence_id", "offset", "gap", "shard"))
-    packed = tables.save(_pack_shards(rows, capacity))
+    rows = pieces.drop("sequence_id", "offset", "gap", "shard")
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields), "sequence_id long, offset long, gap long"])
+    packed = tables.save(_pack_where_they_lie(rows, capacity, schema))
     loose = F.col("gap") > capacity * LOOSE
-    again = _pack_shards(tables.save(packed.where(loose)), capacity).withColumn("sequence_id", -1 - F.col("sequence_id"))
-    tables.drop(rows)
-    return packed.where(~loose).unionByName(again).drop("gap")
+    again = _pack_again(packed.where(loose), capacity, schema).withColumn("sequence_id", -1 - F.col("sequence_id"))
+    return packed.where(~loose).unionByName(tables.save(again)).drop("gap")

@@ -15,6 +15,7 @@ from functools import cached_property
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.normalizers import Lowercase
 
 # Marks that may follow a word's letters; the tokenizer encodes them apart.
 MARKS = ".,;:!?#$%&*()"
@@ -65,9 +66,23 @@ class WordTokenizer:
         final[[i for token, i in vocab.items() if token.endswith(end)]] = True
         return final
 
+    @cached_property
+    def _uncomposed(self) -> Tokenizer:
+        """The tokenizer without its step that joins letters and accents.
+
+        Lower case can part them again: H with a line below is two characters, h with one may be one.
+        """
+        library = Tokenizer.from_str(json.dumps(self.spec))
+        library.normalizer = Lowercase()
+        return library
+
     def _encode_each(self, words: list[str]) -> dict[str, bytes]:
-        found = self.library.encode_batch_fast(words, add_special_tokens=False)
-        return {w: np.array(e.ids, dtype="<u4").tobytes() for w, e in zip(words, found)}
+        parted = [w for w in words if not unicodedata.is_normalized("NFC", w)]
+        whole = [w for w in words if unicodedata.is_normalized("NFC", w)]
+        found = self.library.encode_batch_fast(whole, add_special_tokens=False)
+        if parted:
+            found += self._uncomposed.encode_batch_fast(parted, add_special_tokens=False)
+        return {w: np.array(e.ids, dtype="<u4").tobytes() for w, e in zip(whole + parted, found)}
 
     def _encode_letters(self, words: list[str]) -> dict[str, bytes]:
         """Encode words of letters only, many in one text: each has exactly one final token."""

@@ -20,11 +20,13 @@ RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 # Made up for the tests: spellings and spaces that tokenizers treat apart.
 ODD = ["don't  STOP\n\nit's 3,000.50 €!!", "ΣΑΣ İstanbul ſ ǅ ﬁ", "tabs\tand wide　spaces end ", "🙂🙂 á é 漢字かな",
        "<|startoftext|>hi<|endoftext|>there <|ENDOFTEXT|>", "x" * 3000, "!?" * 500, "  leading", "trailing  ", "\r\n \r\n", "a\x1cb\x1fc"]
+# Capitals with accents that have no character of their own, though the small letter may have one.
+ACCENTED = ["".join(f"x{chr(c)}{chr(m)}n, " for c in range(65, 91) for m in range(0x300, 0x370)), "H\u0331anukkah <|ENDOFTEXT|>J\u030c"]
 
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    return documents(spark, invented_texts(7) + ODD).select("doc_id", "text", "length", "n", "kept").cache()
+    return documents(spark, invented_texts(7) + ODD + ACCENTED).select("doc_id", "text", "length", "n", "kept").cache()
 
 
 @pytest.fixture(scope="module")
