@@ -1,25 +1,36 @@
 """A keyed silver table maintained by upserts.
 
-The table is stored as Parquet partitioned by a hash bucket of its key.  An
-upsert reads only the buckets its batch touches, resolves old and new rows
-per key, cuts the lineage with a checkpoint in the shared checkpoint folder
-and overwrites exactly those buckets (dynamic partition overwrite), so a run
-costs the batch plus the touched buckets, not the whole table.
+The table is stored as Parquet in hash buckets of its key.  An upsert reads
+only the buckets its batch touches, resolves old and new rows per key and
+writes those buckets to a new version folder::
+
+    <path>/data/version=<id>/_bucket=<n>/      rows
+    <path>/published/<number>/                 which version holds each bucket
+
+Nothing that readers use is ever overwritten.  The new version counts once the
+next small ``published`` table is complete; until then readers, and a run that
+starts after a stop, see the table as it was.  A run deletes versions that it
+wrote itself and has replaced twice since; older ones are left to the storage's
+expiry rules.
 
 Merges are idempotent: an incoming row replaces the stored one only when its
-version is greater, so replaying a batch, or rerunning one that stopped
-after its write, changes nothing.  A progress marker records the greatest
-version applied so a restarted job resumes after it.
+version is greater, so replaying a batch, or rerunning one that stopped,
+changes nothing.  A progress marker records the greatest version applied so a
+restarted job resumes after it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitstop.sources import fs
 
+_written: set[str] = set()  # version folders of this process
+
 
 def bucket_of(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
@@ -44,6 +55,50 @@ def write_progress(spark: SparkSession, silver_path: str, upto) -> None:
     )
 
 
+def _numbers(spark: SparkSession, silver_path: str) -> list[int]:
+    return sorted(map(int, fs.list_dir(spark, f"{silver_path}/published")), reverse=True)
+
+
+def _published(spark: SparkSession, silver_path: str, skip: int = 0) -> dict[int, str]:
+    """The version that holds each bucket, by the newest complete table but ``skip``."""
+    for number in _numbers(spark, silver_path):
+        path = f"{silver_path}/published/{number}"
+        if fs.exists(spark, f"{path}/_SUCCESS"):
+            if not skip:
+                return dict(spark.read.parquet(path).select("bucket", "version").collect())
+            skip -= 1
+    return {}
+
+
+def publish(spark: SparkSession, silver_path: str, version: str, touched: list[int]) -> None:
+    """Let ``version`` hold the touched buckets from now on."""
+    held = {**_published(spark, silver_path), **dict.fromkeys(touched, version)}
+    number = next(iter(_numbers(spark, silver_path)), 0) + 1
+    spark.createDataFrame(list(held.items()), "bucket int, version string").coalesce(1).write.parquet(f"{silver_path}/published/{number}")
+    used = {*held.values(), *_published(spark, silver_path, skip=1).values()}
+    for folder in [f for f in _written if f.startswith(f"{silver_path}/data/") and f.rsplit("=", 1)[1] not in used]:
+        fs.delete_owned(spark, folder, _written)
+        _written.discard(folder)
+
+
+def _read_buckets(spark: SparkSession, silver_path: str, buckets: list[int] | None = None) -> DataFrame | None:
+    held = _published(spark, silver_path)
+    paths = [f"{silver_path}/data/version={v}/_bucket={b}" for b, v in held.items() if buckets is None or b in buckets]
+    return spark.read.option("basePath", f"{silver_path}/data").parquet(*paths).drop("version") if paths else None
+
+
+def exists(spark: SparkSession, silver_path: str) -> bool:
+    return bool(_published(spark, silver_path))
+
+
+def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
+    """The table as last published."""
+    found = _read_buckets(spark, silver_path)
+    if found is None:
+        raise FileNotFoundError(f"no table has been published at {silver_path}")
+    return found.drop("_bucket")
+
+
 def upsert(
     spark: SparkSession,
     silver_path: str,
@@ -67,12 +122,11 @@ def upsert(
     if track_versions:
         agg += [F.collect_set(track_versions).alias("_seen")]
     newest = b.groupBy("_bucket", key).agg(*agg)
-    touched = [r["_bucket"] for r in newest.select("_bucket").distinct().collect()]
+    touched = [r["_bucket"] for r in b.select("_bucket").distinct().collect()]
     if not touched:
         return
-    if fs.exists(spark, silver_path):
-        stored = spark.read.parquet(silver_path).where(F.col("_bucket").isin(touched))
-    else:
+    stored = _read_buckets(spark, silver_path, touched)
+    if stored is None:
         extra = [T.StructField("first_loaded_at", T.TimestampNTZType()), T.StructField("n_versions", T.LongType())] if track_versions else []
         schema = T.StructType(list(batch.schema.fields) + extra + [T.StructField("_bucket", T.IntegerType())])
         stored = spark.createDataFrame([], schema)
@@ -90,10 +144,8 @@ def upsert(
             (F.coalesce(F.col("_on"), F.lit(0)) + F.size(fresh)).cast("long").alias("n_versions"),
         ]
     merged = j.select(*out).select("_r.*", *(["first_loaded_at", "n_versions"] if track_versions else []), "_bucket")
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_bucket").parquet(silver_path))
-
-
-def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
-    return spark.read.parquet(silver_path).drop("_bucket")
+    name = uuid.uuid4().hex
+    folder = f"{silver_path}/data/version={name}"
+    _written.add(folder)
+    merged.write.partitionBy("_bucket").parquet(folder)
+    publish(spark, silver_path, name, touched)

@@ -19,8 +19,9 @@ def checkpoint_beside(path: str) -> str:
 
 
 def table_files(path: str) -> str:
-    """A glob naming a table's files, whether the table is one file or a folder."""
-    return path.rstrip("/") + "*"
+    """A glob that names only this table, as file streams take a folder or a glob but no single file."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def file_stream(spark: SparkSession, source: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:

@@ -1,10 +1,9 @@
 """Exact batch replays of the windowed order streams.
 
-A replay computes the rows a stream with one micro-batch per load emits by
-the end, in one batch job: the watermark each load saw is the running
+A replay computes the rows that the stream has emitted by the end, in one
+batch job: the watermark each load saw is the running
 maximum event time of the earlier loads minus the lateness limit.  It is
-used to rebuild or audit a stream's output over history, where running the
-stream load by load would cost one micro-batch per load.
+used to rebuild or audit a stream's output over history.
 
 Per-load maxima form a table with one row per load (a few per day), so the
 running maximum over loads and its broadcast are bounded by time, not data.
@@ -12,27 +11,22 @@ running maximum over loads and its broadcast are bounded by time, not data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitstop.operators.orders import latest_per_key
 from pitstop.plans.workspace import Tables
-
-
-def load_watermarks(orders: DataFrame, lateness_hours: int = 48) -> DataFrame:
-    """Per load: the watermark in force while it was processed (NULL for the first)."""
-    loads = orders.groupBy("load_id").agg(F.min("loaded_at").alias("_at"), F.max("created_at").alias("_max"))
-    w = Window.partitionBy(F.lit(0)).orderBy("_at", "load_id").rowsBetween(Window.unboundedPreceding, -1)
-    return loads.select("load_id", (F.max("_max").over(w) - F.make_dt_interval(F.lit(0), F.lit(lateness_hours))).alias("_wm"))
+from pitstop.streaming.windows import load_watermarks
 
 
 def counted_rows(orders: DataFrame, lateness_hours: int, window: str) -> DataFrame:
     """First-arrived timed rows whose window was still open when they arrived."""
     timed = orders.where(F.col("created_at").isNotNull())
-    first = latest_per_key(timed, ["order_id"], [F.col("loaded_at").asc(), F.col("load_id").asc()])
+    first = latest_per_key(timed, ["order_id"], [F.col("loaded_at").asc()])
     start = F.date_trunc(window, F.col("created_at"))
     end = start + (F.expr("INTERVAL 1 DAY") if window == "day" else F.expr("INTERVAL 1 HOUR"))
-    f = first.join(F.broadcast(load_watermarks(orders, lateness_hours)), "load_id", "left")
+    loads = orders.select("loaded_at", F.col("created_at").alias("max_created"))
+    f = first.join(F.broadcast(load_watermarks(loads, lateness_hours)), "loaded_at", "left")
     return f.where(F.col("_wm").isNull() | (end > F.col("_wm"))).withColumn("_start", start)
 
 
@@ -54,12 +48,12 @@ def shopper_velocity(spark: SparkSession, tables_dir: str, lateness_hours: int =
 
 
 STREAMING_MERCHANT_DAILY_RISK_SQL = """
-WITH loads AS (SELECT load_id, min(loaded_at) AS first_at, max(created_at) AS mx FROM fact_orders GROUP BY load_id),
-wm AS (SELECT load_id, max(mx) OVER (ORDER BY first_at, load_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+WITH loads AS (SELECT loaded_at, max(created_at) AS mx FROM fact_orders GROUP BY loaded_at),
+wm AS (SELECT loaded_at, max(mx) OVER (ORDER BY loaded_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
               - INTERVAL 48 HOUR AS w FROM loads),
 arrivals AS (SELECT * FROM fact_orders WHERE created_at IS NOT NULL
-          QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY loaded_at, load_id) = 1),
-kept AS (SELECT f.* FROM arrivals f JOIN wm USING (load_id)
+          QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY loaded_at) = 1),
+kept AS (SELECT f.* FROM arrivals f JOIN wm USING (loaded_at)
          WHERE wm.w IS NULL OR date_trunc('day', f.created_at) + INTERVAL 1 DAY > wm.w)
 SELECT merchant_id, CAST(date_trunc('day', created_at) AS DATE) AS window_start, count(*) AS n_orders,
        count(*) FILTER (WHERE is_fraud = 1) AS n_fraud
@@ -67,12 +61,12 @@ FROM kept WHERE merchant_id IS NOT NULL GROUP BY ALL
 """
 
 STREAMING_SHOPPER_VELOCITY_SQL = """
-WITH loads AS (SELECT load_id, min(loaded_at) AS first_at, max(created_at) AS mx FROM fact_orders GROUP BY load_id),
-wm AS (SELECT load_id, max(mx) OVER (ORDER BY first_at, load_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+WITH loads AS (SELECT loaded_at, max(created_at) AS mx FROM fact_orders GROUP BY loaded_at),
+wm AS (SELECT loaded_at, max(mx) OVER (ORDER BY loaded_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
               - INTERVAL 48 HOUR AS w FROM loads),
 arrivals AS (SELECT * FROM fact_orders WHERE created_at IS NOT NULL
-          QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY loaded_at, load_id) = 1),
-kept AS (SELECT f.* FROM arrivals f JOIN wm USING (load_id)
+          QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY loaded_at) = 1),
+kept AS (SELECT f.* FROM arrivals f JOIN wm USING (loaded_at)
          WHERE wm.w IS NULL OR date_trunc('hour', f.created_at) + INTERVAL 1 HOUR > wm.w)
 SELECT shopper_uuid, date_trunc('hour', created_at) AS window_start, count(*) AS n_orders,
        CAST(sum(order_value) AS DECIMAL(28,2)) AS total_value

@@ -1,40 +1,67 @@
 """Windowed order-stream aggregates with an exact lateness rule.
 
-Semantics (shared with :mod:`pitstop.streaming.replay`): rows without an
-event time are dropped; only the first-arrived row of each order counts; the
-watermark for a micro-batch is the greatest event time seen in earlier
-batches minus the lateness limit, and a row whose window ends at or before
-it is dropped.
-
-Spark's built-in watermark only promises that late rows *may* be dropped,
-so the rule is applied explicitly in ``foreachBatch``.  State lives beside
-the output and every write is keyed by batch id:
-
-``maxima/batch_id=N``  the batch's greatest event time (one row)
-``seen``               first-arrived order ids with their batch (bucketed silver table)
-``counts/batch_id=N``  the batch's contribution per (key, window)
-
-A replayed batch recomputes and overwrites exactly its own partitions, so a
-restart after a stop neither loses nor doubles anything.  The result is the
-sum of contributions; a window is final once the watermark passes its end.
+A load is the rows of one ``loaded_at``.  Rows without an event time are
+dropped, and only the first-arrived row of each order counts.  Each load has a
+watermark of its own: the greatest event time in earlier loads minus the
+lateness limit.  A row whose window ends at or before it is dropped.  So the
+result depends on the loads only, not on how many of them a micro-batch holds.
+
+Spark's built-in watermark moves between micro-batches and only promises that
+late rows *may* be dropped, so the rule is applied in ``foreachBatch``, from
+state that is stored with the output, by batch id:
+
+``loads/batch_id=N``   each load of the batch with its greatest event time
+``seen``               orders that have arrived, with their batch (silver table)
+``counts/batch_id=N``  what the batch adds to each (key, window)
+``final/batch_id=N``   windows that no later load can change, written once
+
+A batch that is replayed after a stop computes the same rows from the state of
+earlier batches and overwrites its own only, so nothing is lost or doubled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitstop.functions.dates import ts_lit
 from pitstop.operators.orders import latest_per_key
 from pitstop.sources import fs, silver
 
+LENGTH = {"day": "INTERVAL 1 DAY", "hour": "INTERVAL 1 HOUR"}
 
-def _window_bounds(unit: str) -> tuple[Column, Column]:
-    start = F.date_trunc(unit, F.col("created_at")).cast("timestamp_ntz")
-    step = F.expr("INTERVAL 1 DAY") if unit == "day" else F.expr("INTERVAL 1 HOUR")
-    return start, start + step
+
+def window_start(unit: str) -> Column:
+    return F.date_trunc(unit, F.col("created_at")).cast("timestamp_ntz")
+
+
+def load_watermarks(loads: DataFrame, lateness_hours: int) -> DataFrame:
+    """``loaded_at`` and watermark (``_wm``, null for the first) of each load, from ``loaded_at`` and ``max_created``.
+
+    There are a few loads a day, so ordering all of them takes one small task.
+    """
+    w = Window.partitionBy(F.lit(0)).orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
+    per_load = loads.groupBy("loaded_at").agg(F.max("max_created").alias("max_created"))
+    return per_load.select("loaded_at", (F.max("max_created").over(w) - F.make_dt_interval(F.lit(0), F.lit(lateness_hours))).alias("_wm"))
+
+
+def _stored(spark: SparkSession, path: str, before: int) -> DataFrame | None:
+    """What the batches before ``before`` stored under ``path``."""
+    if not fs.exists(spark, path):
+        return None
+    rows = spark.read.parquet(path)
+    return rows.where(F.col("batch_id") < before) if "batch_id" in rows.columns else None
+
+
+def _watermark_after(loads: DataFrame | None, lateness_hours: int):
+    """The watermark that the next load will have."""
+    top = loads.agg(F.max("max_created") - F.make_dt_interval(F.lit(0), F.lit(lateness_hours))).first()[0] if loads is not None else None
+    return F.lit(top).cast("timestamp_ntz")
+
+
+def _sum_up(counts: DataFrame, key: str) -> DataFrame:
+    return counts.groupBy(key, "window_start").agg(*[F.sum(c).alias(c) for c in counts.columns if c not in (key, "window_start", "batch_id")])
 
 
 def windowed_counts_stream(
@@ -47,32 +74,28 @@ def windowed_counts_stream(
     lateness_hours: int = 48,
     buckets: int = 16,
 ) -> None:
-    """Run the stream to its end (availableNow), maintaining per-window contributions."""
-    maxima, seen, counts = f"{state_path}/maxima", f"{state_path}/seen", f"{state_path}/counts"
+    """Take in all loads that have arrived since the last run (availableNow), in one or more micro-batches."""
+    length = F.expr(LENGTH[unit])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         timed = batch.where(F.col("created_at").isNotNull()).persist()
-        wm = None
-        if fs.exists(spark, maxima):
-            prev = spark.read.parquet(maxima).where(F.col("batch_id") < batch_id).agg(F.max("max_created").alias("m"))
-            wm = prev.select(F.col("m") - F.make_dt_interval(F.lit(0), F.lit(lateness_hours))).collect()[0][0]
-        timed.agg(F.max("created_at").alias("max_created")).write.mode("overwrite").parquet(f"{maxima}/batch_id={batch_id}")
-        firsts = latest_per_key(timed, ["order_id"], [F.col("loaded_at").asc(), F.col("load_id").asc()])
-        if fs.exists(spark, seen):
-            earlier = silver.read_silver(spark, seen).where(F.col("first_batch") < batch_id).select("order_id")
+        timed.groupBy("loaded_at").agg(F.max("created_at").alias("max_created")).write.mode("overwrite").parquet(
+            f"{state_path}/loads/batch_id={batch_id}")
+        loads = _stored(spark, f"{state_path}/loads", batch_id + 1)
+        firsts = latest_per_key(timed, ["order_id"], [F.col("loaded_at").asc()])
+        if silver.exists(spark, f"{state_path}/seen"):
+            earlier = silver.read_silver(spark, f"{state_path}/seen").where(F.col("first_batch") < batch_id).select("order_id")
             firsts = firsts.join(earlier, "order_id", "left_anti")
-        firsts = firsts.persist()
-        silver.upsert(spark, seen, firsts.select("order_id", F.lit(batch_id).cast("long").alias("first_batch")),
+        open_rows = firsts.withColumn("window_start", window_start(unit)).join(F.broadcast(load_watermarks(loads, lateness_hours)), "loaded_at") \
+            .where(F.col("_wm").isNull() | (F.col("window_start") + length > F.col("_wm"))).where(F.col(key).isNotNull())
+        open_rows.groupBy(key, "window_start").agg(*measures()).write.mode("overwrite").parquet(f"{state_path}/counts/batch_id={batch_id}")
+        silver.upsert(spark, f"{state_path}/seen", firsts.select("order_id", F.lit(batch_id).cast("long").alias("first_batch")),
                       "order_id", ["first_batch"], buckets)
-        start, end = _window_bounds(unit)
-        counted = firsts.withColumn("window_start", start)
-        if wm is not None:
-            counted = counted.where(end > ts_lit(wm))
-        if key == "merchant_id":
-            counted = counted.where(F.col("merchant_id").isNotNull())
-        part = counted.groupBy(key, "window_start").agg(*measures())
-        part.write.mode("overwrite").parquet(f"{counts}/batch_id={batch_id}")
-        firsts.unpersist()
+        before = _watermark_after(_stored(spark, f"{state_path}/loads", batch_id), lateness_hours)
+        end = F.col("window_start") + length
+        closed = (end <= _watermark_after(loads, lateness_hours)) & (before.isNull() | (end > before))
+        _sum_up(_stored(spark, f"{state_path}/counts", batch_id + 1).where(closed), key).write.mode("overwrite").parquet(
+            f"{state_path}/final/batch_id={batch_id}")
         timed.unpersist()
 
     q = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{state_path}/_checkpoint")
@@ -80,19 +103,13 @@ def windowed_counts_stream(
     q.awaitTermination()
 
 
-def read_windows(spark: SparkSession, state_path: str, key: str, unit: str, final_only: bool = False,
-                 lateness_hours: int = 48) -> DataFrame:
-    """Windows of one ``unit``, day or hour, with their summed contributions (optionally only windows already final)."""
-    parts = spark.read.parquet(f"{state_path}/counts")
-    sums = [F.sum(c).alias(c) for c in parts.columns if c not in (key, "window_start", "batch_id")]
-    out = parts.groupBy(key, "window_start").agg(*sums)
+def read_windows(spark: SparkSession, state_path: str, key: str, unit: str, final_only: bool = False, lateness_hours: int = 48) -> DataFrame:
+    """Final windows as they were written, and, unless ``final_only``, the open ones as they stand."""
+    final = spark.read.parquet(f"{state_path}/final").drop("batch_id")
     if final_only:
-        top = spark.read.parquet(f"{state_path}/maxima").agg(F.max("max_created")).collect()[0][0]
-        if top is not None:
-            step = F.expr("INTERVAL 1 DAY") if unit == "day" else F.expr("INTERVAL 1 HOUR")
-            wm = ts_lit(top) - F.make_dt_interval(F.lit(0), F.lit(lateness_hours))
-            out = out.where(F.col("window_start") + step <= wm)
-    return out
+        return final
+    still_open = F.col("window_start") + F.expr(LENGTH[unit]) > _watermark_after(spark.read.parquet(f"{state_path}/loads"), lateness_hours)
+    return final.unionByName(_sum_up(spark.read.parquet(f"{state_path}/counts").where(still_open), key))
 
 
 def merchant_risk_measures() -> list[Column]:

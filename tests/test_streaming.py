@@ -7,6 +7,8 @@ import os
 import time
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from pitstop.sources import silver
@@ -45,16 +47,41 @@ def test_windowed_stream_equals_replay(spark, scratch_dir):
     rows = counted_rows(allrows, 48, "day")
     want = rows.where(F.col("merchant_id").isNotNull()).groupBy("merchant_id", F.to_date("_start").alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_orders"), F.count_if(F.col("is_fraud") == 1).alias("n_fraud"))
-    for attempt in range(2):  # the second run replays nothing and must change nothing
-        stream = file_stream(spark, f"{src}/*/part-*", TABLE_SCHEMAS["fact_orders"], max_files=1)
-        got = windows.merchant_daily_risk(spark, stream, f"{scratch_dir}/risk")
-        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    expected = sorted(map(tuple, want.collect()))
+    for loads_together in (1, 3, None):
+        state = f"{scratch_dir}/risk-{loads_together}"
+        for _ in range(2):  # the second run finds nothing new and must change nothing
+            stream = file_stream(spark, f"{src}/*/part-*", TABLE_SCHEMAS["fact_orders"], max_files=loads_together)
+            assert sorted(map(tuple, windows.merchant_daily_risk(spark, stream, state).collect())) == expected
+        final = windows.read_windows(spark, state, "merchant_id", "day", final_only=True)
+        # the last watermark is 2025-01-03 20:00
+        assert sorted((r.merchant_id, str(r.window_start)[:10]) for r in final.collect()) == [("m1", "2025-01-01"), ("m2", "2025-01-01")]
     # order 6 arrives after the watermark (2025-01-01 12:00) passed the end of its day window
     assert rows.where("order_id = 6").count() == 0
     # order 2's later correction to is_fraud = 1 is ignored: its first arrival counts
     assert {(r.merchant_id, str(r.window_start)): r.n_fraud for r in want.collect()}[("m1", "2025-01-01")] == 1
 
 
+def test_a_batch_that_stopped_halfway_is_taken_in_once(spark, scratch_dir, monkeypatch):
+    src, state = f"{scratch_dir}/loads", f"{scratch_dir}/risk"
+    _write_loads(spark, src)
+    stream = file_stream(spark, f"{src}/*/part-*", TABLE_SCHEMAS["fact_orders"], max_files=2)
+    publish, calls = silver.publish, []
+
+    def stop_once(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise OSError("stopped for the test")
+        publish(*args)
+
+    monkeypatch.setattr(silver, "publish", stop_once)
+    with pytest.raises(StreamingQueryException):
+        windows.merchant_daily_risk(spark, stream, state)
+    resumed = windows.merchant_daily_risk(spark, stream, state)
+    whole = windows.merchant_daily_risk(spark, file_stream(spark, f"{src}/*/part-*", TABLE_SCHEMAS["fact_orders"]), f"{scratch_dir}/whole")
+    assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, whole.collect()))
+
+
 def test_velocity_stream_equals_replay(spark, scratch_dir):
     src = f"{scratch_dir}/loads"
     _write_loads(spark, src)
