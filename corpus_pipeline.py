@@ -11,6 +11,8 @@ pass through; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,16 @@ from pitstop.llm.suffix_dedup import remove_earlier_strings
 from pitstop.sources.tables import table_path
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of earlier steps.
+
+    It does so only when the driver collects the plans that wrote them, which
+    may take until long after a step, while the files fill the executors' disks.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality model rejects."""
     model = queries.quality_model(spark, sf_dir, docs)
@@ -40,6 +52,7 @@ def drop_similar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Similar texts share 80 % or more of their shingles of five words.
     """
+    release_shuffles(spark)
     dropped = link_similar_documents(docs, words=5, percent=80).where("NOT kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
@@ -50,6 +63,7 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Every document stays, even if little is left of its text; ``n_chars``
     follows the new text.  A character that is repeated only in part stays.
     """
+    release_shuffles(spark)
     columns = [c for c in docs.columns if c != "text"]
     left = remove_earlier_strings(docs.withColumn("no_text", F.col("text").isNull()), carry=(*columns, "no_text"),
                                   whole_characters=True)
@@ -65,6 +79,7 @@ def pack_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Each row is a piece of a document with its token ids, as ``cut_pieces``
     gives them, and its place in a sequence.
     """
+    release_shuffles(spark)
     return queries.pack(docs)
 
 
