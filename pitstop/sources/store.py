@@ -72,6 +72,7 @@ def write_partitions(
     partition_by: list[str],
     cluster_by: list[str] | None = None,
     allow_empty: bool = False,
+    presorted: bool = False,
 ) -> int:
     """Replace the partitions present in ``df`` under ``path``; return rows written.
 
@@ -79,6 +80,7 @@ def write_partitions(
     within each task, so each stored file holds one contiguous, sorted range
     of keys and min/max statistics let a lookup by key skip other files.
     Without an explicit partition count adaptive execution sizes the ranges.
+    Rows that are ``presorted`` stay as the caller has dealt them.
 
     The row count is observed during the write itself, so the result is
     computed once.  An empty input writes nothing (dynamic overwrite leaves
@@ -87,7 +89,7 @@ def write_partitions(
     """
     keys = list(partition_by) + list(cluster_by or [])
     out = df
-    if keys:
+    if keys and not presorted:
         out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
     # observed above the exchange so the range sampler's pass is not counted
     obs = Observation("rows_written")
@@ -109,6 +111,38 @@ def write_snapshot(df: DataFrame, root: str, entity: str) -> int:
     return write_partitions(df, feature_path(root, entity), ["snapshot_date"], ["entity_id"])
 
 
+def key_ranges_path(root: str, entity: str) -> str:
+    return f"{root.rstrip('/')}/key_ranges/{entity}"
+
+
+def write_snapshot_with_key_ranges(spark: SparkSession, df: DataFrame, root: str, entity: str, as_of: str, files: int) -> int:
+    """Store one date's snapshot in ``files`` sorted ranges of its keys, and beside it each file's first and last key."""
+    rows = df.where(F.col("snapshot_date") == date_lit(as_of)).repartitionByRange(files, "entity_id").sortWithinPartitions("entity_id")
+    written = write_partitions(rows, feature_path(root, entity), ["snapshot_date"], presorted=True)
+    stored = spark.read.parquet(partition_dir(feature_path(root, entity), snapshot_date=as_of))
+    ranges = stored.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.min("entity_id").alias("first_id"), F.max("entity_id").alias("last_id"))
+    ranges.coalesce(1).write.mode("overwrite").parquet(partition_dir(key_ranges_path(root, entity), snapshot_date=as_of))
+    return written
+
+
+def lookup_snapshot(spark: SparkSession, root: str, entity: str, as_of: str, ids: DataFrame) -> tuple[DataFrame, int, int]:
+    """The stored rows of a short list of ids (column ``entity_id``), from only the files whose key range can hold them.
+
+    Returns the rows, how many files the date has and how many are read.
+    """
+    ranges = spark.read.parquet(partition_dir(key_ranges_path(root, entity), snapshot_date=as_of))
+    wanted = ids.select("entity_id").where(F.col("entity_id").isNotNull()).distinct()
+    inside = F.col("entity_id").between(F.col("first_id"), F.col("last_id"))
+    files = [r.file for r in ranges.join(F.broadcast(wanted), inside, "left_semi").select("file").collect()]
+    path = feature_path(root, entity)
+    if files:
+        rows = spark.read.option("basePath", path).parquet(*files)
+    else:  # the schema of the date, and none of its rows
+        rows = spark.read.option("basePath", path).parquet(partition_dir(path, snapshot_date=as_of)).where(F.lit(False))
+    rows = rows.withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
+    return rows.join(F.broadcast(wanted), "entity_id", "left_semi"), ranges.count(), len(files)
+
+
 def write_training_set(df: DataFrame, root: str, domain: str, as_of, row_key: list[str]) -> int:
     """Store a training set under ``features/training_sets/<domain>/snapshot_date=as_of``, in ranges of ``row_key``."""
     out = df.withColumn("snapshot_date", date_lit(as_of))

@@ -115,3 +115,10 @@ def test_large_training_sets_are_written_in_parallel(spark, scratch_dir):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     folder = f"{store.training_set_path(scratch_dir, 'fraud')}/snapshot_date=2025-07-01"
     assert sum(n.endswith(".parquet") for n in os.listdir(folder)) > 1
+
+
+def test_lookup_reads_only_files_that_can_hold_the_ids(spark):
+    tables = data_dir("sf0.01")
+    found = storage.shopper_snapshot_lookup(spark, tables, n_cases=3).collect()
+    n = spark.read.parquet(f"{store_root(spark, tables, 'shopper_snapshot_lookup')}/audit/lookups").first()
+    assert 0 < len(found) <= 3 and 0 < n.n_files_read <= 3 < n.n_files
