@@ -12,6 +12,8 @@ pass through; an empty table gives an empty result.
 from __future__ import annotations
 
 import gc
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,21 +22,34 @@ from pitstop.llm import queries
 from pitstop.llm.exact_dedup import group_equal_texts
 from pitstop.llm.minhash_dedup import link_similar_documents
 from pitstop.llm.quality import score_quality
-from pitstop.llm.stored import StoredTables
+from pitstop.llm.stored import StoredTables, recorded
 from pitstop.llm.suffix_dedup import remove_earlier_strings
 from pitstop.sources.tables import table_path
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of earlier steps.
+_intermediate: list[StoredTables] = []
 
-    It does so only when the driver collects the plans that wrote them, which
-    may take until long after a step, while the files fill the executors' disks.
+
+def step(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """Let a stage begin on a clean disk.
+
+    Its documents are read from the stored result of the stage before, so the
+    intermediate tables of that stage can go, and so can its shuffle files:
+    Spark deletes those once the driver collects the plans that wrote them.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    @wraps(stage)
+    def start(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        while _intermediate:
+            _intermediate.pop().drop_all()
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        with recorded(_intermediate):
+            return stage(spark, docs, sf_dir)
+
+    return start
 
 
+@step
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality model rejects."""
     model = queries.quality_model(spark, sf_dir, docs)
@@ -42,28 +57,29 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return score_quality(rows, model).where(F.col("quality_score") >= queries.GOOD_SCORE).select("doc.*")
 
 
+@step
 def drop_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts, the one with the largest id."""
     return group_equal_texts(docs, carry=tuple(docs.columns)).where("kept").select("carried.*")
 
 
+@step
 def drop_similar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest id.
 
     Similar texts share 80 % or more of their shingles of five words.
     """
-    release_shuffles(spark)
     dropped = link_similar_documents(docs, words=5, percent=80).where("NOT kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
+@step
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut strings of 50 bytes or more that an earlier document holds too.
 
     Every document stays, even if little is left of its text; ``n_chars``
     follows the new text.  A character that is repeated only in part stays.
     """
-    release_shuffles(spark)
     columns = [c for c in docs.columns if c != "text"]
     left = remove_earlier_strings(docs.withColumn("no_text", F.col("text").isNull()), carry=(*columns, "no_text"),
                                   whole_characters=True)
@@ -73,13 +89,13 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
                         for c in docs.columns])
 
 
+@step
 def pack_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document's tokens in sequences of 2048 tokens.
 
     Each row is a piece of a document with its token ids, as ``cut_pieces``
     gives them, and its place in a sequence.
     """
-    release_shuffles(spark)
     return queries.pack(docs)
 
 
