@@ -7,10 +7,11 @@ compared, and pairs that may be similar enough are verified on their full
 shingle sets.  Links at or above the threshold form components.
 
 Documents with equal sets are represented by one of them.  A document is first
-verified against the first member of the bucket it shares most, then against
-the nearest one of another component.  A last pass verifies every pair of a
-bucket that is not yet in one component, so no link between different texts is
-lost, and large groups of near copies need few comparisons.
+verified against the first member of the bucket it shares most.  Documents of
+components that are still apart and whose signatures resemble each other then
+form groups, in which all sets are intersected, block by block.  Only the pairs
+that join components are passed on, so no link between different texts is lost
+and the number of pairs grows with the documents, not with their square.
 
 Words are the runs of bytes other than ASCII white space, with A-Z lowered.  A
 text of fewer words than a shingle has one shingle, all of it; a null, empty
@@ -30,14 +31,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitstop.llm.batches import text_slices, texts_of
-from pitstop.llm.buckets import compare_in_buckets, fitting_pairs
+from pitstop.llm.buckets import compare_in_buckets, fitting_pairs, local_roots
 from pitstop.llm.components import connected_components
 from pitstop.llm.stored import StoredTables
 from pitstop.llm.word_hashes import mixed, word_hashes, word_spans
 
 BANDS, BAND_ROWS = 24, 5
+ROW_BYTES = 1000  # small groups of texts are compared some 20,000 times this many bytes at a time
 DOUBT = 0.15  # how far below the threshold an estimate may be for a pair to be verified
 _STEP = np.uint64(0x2545F4914F6CDD1D)
+_COLUMNS = 1 << 13  # distinct shingles in one product of matrices
 
 
 def shingle_set(text: str | None, words: int) -> frozenset[tuple[bytes, ...]]:
@@ -100,10 +103,11 @@ def _sketch(docs: DataFrame, words: int, seed: int) -> DataFrame:
     return docs.mapInArrow(run, "id long, n_shingles long, mark binary, bands array<long>, signature binary")
 
 
-def _candidates(rows: DataFrame, n_rows: int, least: float, nearest_only: bool) -> DataFrame:
-    """Pairs ``a``, ``b`` of one bucket, in different components, whose signatures agree in a share ``least``.
+def _resembling(rows: DataFrame, n_rows: int, least: float) -> DataFrame:
+    """Links ``a``, ``b`` that join the documents of one bucket whose signatures agree in a share ``least``.
 
-    With ``nearest_only``, each document is paired with the one that agrees most.
+    Only documents of different components are compared.  Each document of a
+    group that hangs together is linked to the smallest one, not to all others.
     """
 
     def compare(group: pa.Table) -> pa.Table:
@@ -111,20 +115,79 @@ def _candidates(rows: DataFrame, n_rows: int, least: float, nearest_only: bool)
         signs = np.frombuffer(b"".join(group.column("signature").to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
         i, j = fitting_pairs(group, lambda i, j: (component[i] != component[j])
                              & ((signs[i] == signs[j]).sum(axis=-1) >= least * signs.shape[1]))
-        a, b = np.maximum(ids[i], ids[j]), np.minimum(ids[i], ids[j])
-        agree = np.concatenate([(signs[i[k:k + 50_000]] == signs[j[k:k + 50_000]]).sum(axis=1) for k in range(0, len(i) + 1, 50_000)])
-        if nearest_only:
-            a, b, agree = np.concatenate([a, b]), np.concatenate([b, a]), np.tile(agree, 2)
-            order = np.lexsort((b, -agree, a))
-            order = order[np.concatenate([[True], np.diff(a[order]) != 0])[:len(a)]]
-            a, b, agree = a[order], b[order], agree[order]
-        return pa.table({"a": a, "b": b, "agree": agree.astype(np.int64)})
-
-    pairs = compare_in_buckets(rows, n_rows, compare, "a long, b long, agree long")
-    if nearest_only:
-        pairs = pairs.groupBy("a").agg(F.max(F.struct("agree", (-F.col("b")).alias("b"))).alias("top")) \
-            .select("a", (-F.col("top.b")).alias("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    return pairs.select("a", "b").distinct()
+        root = local_roots(len(ids), i, j, ids)
+        return pa.table({"a": ids, "b": root}).filter(pa.array(ids != root))
+
+    return compare_in_buckets(rows, n_rows, compare, "a long, b long").distinct()
+
+
+def _common(shingles: np.ndarray, text: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Number of shingles that each text of ``left`` has in common with each of ``right``, both in ascending order."""
+    row = np.stack([np.minimum(np.searchsorted(side, text), len(side) - 1) for side in (left, right)])
+    row[0, left[row[0]] != text] = row[1, right[row[1]] != text] = -1
+    some = np.flatnonzero((row >= 0).any(axis=0))
+    _, column, times = np.unique(shingles[some], return_inverse=True, return_counts=True)
+    some, column = some[times[column] > 1], column[times[column] > 1]
+    order = np.argsort(column)
+    some, column = some[order], np.cumsum(np.diff(column[order], prepend=column[order[:1]]) > 0)
+    common = np.zeros((len(left), len(right)))
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+        low, high = np.searchsorted(column, [start, start + _COLUMNS])
+        held = [np.zeros((len(side), min(_COLUMNS, int(column[-1]) + 1 - start)), dtype=np.float32) for side in (left, right)]
+        for side in (0, 1):
+            at = row[side, some[low:high]]
+            held[side][at[at >= 0], column[low:high][at >= 0] - start] = 1
+        common += held[0] @ held[1].T
+    return common
+
+
+def _joining_pairs(rows: DataFrame, n_rows: int, words: int, percent: int) -> DataFrame:
+    """Similar pairs ``a``, ``b`` that join all components of a bucket which any similar pair joins.
+
+    All sets of two blocks are intersected at once, as a product of matrices.
+    Pairs that would join what others have joined already are left out.
+    """
+
+    def compare(group: pa.Table) -> pa.Table:
+        ids, component = group.column("id").to_numpy(), group.column("component").to_numpy()
+        shingles, sizes = _shingle_hashes(group.column("text").to_pylist(), words)
+        text = np.repeat(np.arange(len(ids)), sizes)
+        if (low := group.column("low")[0].as_py()) is None:
+            order = np.argsort(group.column("bucket").to_numpy(), kind="stable")
+            first = np.flatnonzero(np.diff(group.column("bucket").to_numpy()[order])) + 1
+            sides = [(rows, rows) for rows in np.split(order, first)]
+            where = np.split(np.argsort(np.argsort(order)[text], kind="stable"), np.cumsum(sizes[order])[first - 1])
+        else:
+            block = group.column("block").to_numpy()
+            sides = [(np.flatnonzero(block == low), np.flatnonzero(block == group.column("high")[0].as_py()))]
+            where = [slice(None)]
+        joined: dict[int, int] = {}
+
+        def top(c: int) -> int:
+            while c in joined:
+                c = joined[c]
+            return c
+
+        pairs = []
+        for (left, right), own in zip(sides, where):
+            common = _common(shingles[own], text[own], left, right)
+            fits = 100 * common >= percent * (sizes[left][:, None] + sizes[right] - common)
+            i, j = np.nonzero(fits & (component[left][:, None] != component[right]))
+            for x, y in zip(left[i].tolist(), right[j].tolist()):
+                one, two = top(int(component[x])), top(int(component[y]))
+                if one != two:
+                    joined[max(one, two)] = min(one, two)
+                    pairs.append((max(ids[x], ids[y]), min(ids[x], ids[y])))
+        return pa.table({"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64())})
+
+    return compare_in_buckets(rows, n_rows, compare, "a long, b long").distinct()
+
+
+def _split_buckets(rows: DataFrame) -> DataFrame:
+    """The rows of buckets that hold several components; ``alike`` marks those of the largest one."""
+    split = rows.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket") \
+        .agg(F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("most")).where("parts > 1")
+    return rows.join(split, "bucket").withColumn("alike", F.col("component") == F.col("most.component")).drop("parts", "most")
 
 
 @lru_cache(maxsize=64)
@@ -172,18 +235,16 @@ def link_similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, i
     pairs = dealt.where("id > first").groupBy("id").agg(F.mode("first", True).alias("b")).select(F.col("id").alias("a"), "b")
     links = tables.save(_verified(pairs, texts, words, percent))
     found = connected_components(links)
-    for nearest_only in (True, False):
-        open_rows = dealt.join(found, "id", "left").select(
-            "id", "signature", "bucket", F.coalesce("component_id", "id").alias("component"))
-        split = open_rows.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket") \
-            .agg(F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("most")).where("parts > 1")
-        open_rows = tables.save(open_rows.join(split, "bucket").withColumn("alike", F.col("component") == F.col("most.component"))
-                                .drop("parts", "most"))
-        pairs = tables.save(_candidates(open_rows, open_rows.count(), percent / 100 - DOUBT, nearest_only))
-        more = tables.save(_verified(pairs, texts, words, percent))
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            found = connected_components(links)
+    component = F.coalesce("component_id", "id").alias("component")
+    open_rows = tables.save(_split_buckets(dealt.join(found, "id", "left").select("id", "signature", "bucket", component)))
+    near = connected_components(_resembling(open_rows, open_rows.count(), percent / 100 - DOUBT))
+    near = near.unionByName(near.select(F.col("component_id").alias("id"), "component_id").distinct())
+    near = near.withColumnRenamed("component_id", "bucket").join(found, "id", "left").select("id", "bucket", component)
+    near = tables.save(_split_buckets(near).join(texts, "id"))
+    size = near.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    more = tables.save(_verified(_joining_pairs(near, size // ROW_BYTES, words, percent), texts, words, percent))
+    if not more.isEmpty():
+        found = connected_components(links.unionByName(more))
 
     known = sets.join(found, "id", "left").select("n_shingles", "mark", F.coalesce("component_id", "id").alias("component_id"))
     return sketches.join(known, ["n_shingles", "mark"], "left").select(

@@ -37,6 +37,7 @@ BLOCK_BYTES = 2 << 20
 CROWDED = 100_000  # strings around one minimiser that a single task may compare
 _STEP = np.uint64(0x9FB21C651E98DF25)
 _LOW = np.uint64((1 << 31) - 1)
+_CACHED = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -78,6 +79,18 @@ def read_block(docs: pa.Table, units: Units) -> Block:
     return Block(docs, rank, texts, data, np.cumsum(count) - count, count, starts, ends)
 
 
+def string_hashes(data: np.ndarray, n: int, length: int) -> np.ndarray:
+    """Hash of the ``length`` bytes, 8 at least, that start at each of the first ``n`` places; as many must follow the last."""
+    out = np.zeros(n, dtype=np.uint64)
+    for start in range(0, n, _CACHED):  # slices that fit the processor's cache
+        part = out[start:start + _CACHED]
+        for i in [*range(0, length - 7, 8), length - 8]:
+            part *= _STEP
+            part += mixed(np.ndarray((len(part),), dtype="<u8", buffer=data.data, offset=start + i, strides=(1,)))
+        part[:] = mixed(part)
+    return out
+
+
 def _inner_hashes(block: Block, units: Units) -> np.ndarray:
     """Hash of the ``inner`` units that start at each unit."""
     if units.words:
@@ -87,12 +100,7 @@ def _inner_hashes(block: Block, units: Units) -> np.ndarray:
         for i in range(units.inner):
             out = out * _STEP + padded[i:i + len(out)]
         return mixed(out)
-    n = int(block.count.sum())
-    out = np.zeros(n, dtype=np.uint64)
-    for i in [*range(0, units.inner - 7, 8), units.inner - 8]:
-        out *= _STEP
-        out += mixed(np.ndarray((n,), dtype="<u8", buffer=block.data.data, offset=i, strides=(1,)))
-    return mixed(out)
+    return string_hashes(block.data, int(block.count.sum()), units.inner)
 
 
 def _least_ahead(values: np.ndarray, width: int) -> np.ndarray:
@@ -152,16 +160,18 @@ def _send_minimisers(docs: pa.Table, units: Units, buckets: int) -> pa.Table:
 
 def _return_repeated(sent: pa.Table) -> pa.Table:
     """For each block, its minimisers that occur elsewhere too or more than once in it."""
-    hashes = [np.frombuffer(x, dtype="<u4") for x in sent.column("hashes").to_pylist()]
-    every = np.sort(np.concatenate(hashes))
-    value = every >> 1
-    again = np.zeros(len(value), dtype=bool)
-    again[1:] = value[1:] == value[:-1]
-    repeated = np.unique(value[again | (every & 1).astype(bool)])
-    found = [x[np.isin(x >> 1, repeated)] >> 1 for x in hashes]
-    some = [i for i, x in enumerate(found) if len(x)]
-    rows = sent.select(["bucket", "block"]).take(pa.array(some, pa.int64()))
-    return rows.append_column("hashes", pa.array([found[i].tobytes() for i in some], pa.binary()))
+    packed = sent.column("hashes").to_pylist()
+    every = np.frombuffer(b"".join(packed), dtype="<u4")
+    value, ordered = every >> 1, np.sort(every)
+    again = (ordered & 1).astype(bool)
+    again[1:] |= ordered[1:] >> 1 == ordered[:-1] >> 1
+    repeated = np.unique(ordered[again] >> 1)
+    use = repeated[np.minimum(np.searchsorted(repeated, value), len(repeated) - 1)] == value if len(repeated) else again
+    end = np.cumsum([len(p) // 4 for p in packed])
+    found = np.diff(np.concatenate([[0], np.cumsum(use)[end - 1]]))
+    rows = sent.select(["bucket", "block"]).filter(pa.array(found > 0))
+    hashes = np.split(value[use], np.cumsum(found[found > 0])[:-1]) if len(rows) else []
+    return rows.append_column("hashes", pa.array([h.tobytes() for h in hashes], pa.binary()))
 
 
 def _send_strings(docs: pa.Table, repeated: pa.Table, units: Units, buckets: int) -> pa.Table:
@@ -222,7 +232,7 @@ def windows_of(text: bytes, units: Units) -> list[bytes]:
     return [text[starts[i]:ends[i + units.window - 1]] for i in range(len(ends) - units.window + 1)]
 
 
-def covered_units(docs: DataFrame, units: Units, find: Callable[[pa.Table], list[tuple[int, int, int, int]]],
+def covered_units(docs: DataFrame, units: Units, find: Callable[[pa.Table], np.ndarray | list[tuple[int, int, int, int]]],
                   finish: Callable[[Block, list[np.ndarray]], dict[str, pa.Array]], schema: str, id_column: str, text_column: str,
                   carry: tuple[str, ...] = ()) -> DataFrame:
     """Mark the units of each document that repeated windows cover, and return what ``finish`` makes of them.
@@ -247,21 +257,23 @@ def covered_units(docs: DataFrame, units: Units, find: Callable[[pa.Table], list
     strings = tables.save(docs.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(
         lambda d, r: _send_strings(d, r, units, blocks), "minimiser long, text binary, least long, block long, places binary"))
 
+    stored = strings
     crowded = tables.save(strings.groupBy("minimiser").agg(F.count("*").alias("n")).where(F.col("n") > CROWDED).select("minimiser"))
     if not crowded.isEmpty():
         apart = _single_windows(strings.join(crowded, "minimiser", "left_semi"), units)
         strings = strings.join(crowded, "minimiser", "left_anti").unionByName(apart)
 
     def search(group: pa.Table) -> pa.Table:
-        found: dict[int, list[int]] = defaultdict(list)
-        for block, *place in find(group):
-            found[block] += place
-        return pa.table({"block": pa.array(list(found), pa.int64()),
-                         "places": pa.array([np.array(p, dtype="<i4").tobytes() for p in found.values()], pa.binary())})
+        found = np.array(find(group), dtype=np.int64).reshape(-1, 4)
+        found = found[np.argsort(found[:, 0], kind="stable")]
+        block, first = np.unique(found[:, 0], return_index=True)
+        places = np.split(found[:, 1:].astype("<i4"), first[1:])[:len(block)]
+        return pa.table({"block": pa.array(block), "places": pa.array([p.tobytes() for p in places], pa.binary())})
 
     places = strings.withColumn("bucket", F.pmod(F.xxhash64("minimiser"), F.lit(blocks))) \
         .groupBy("bucket").applyInArrow(search, "block long, places binary")
     places = tables.save(places)
+    tables.drop(stored)
 
     def remove(docs: pa.Table, places: pa.Table) -> pa.Table:
         block = read_block(docs, units)

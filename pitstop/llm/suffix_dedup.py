@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pitstop.llm.shared_windows import Block, Units, covered_units
+from pitstop.llm.shared_windows import Block, Units, covered_units, string_hashes
 
 INNER_BYTES = 20
 
@@ -108,33 +108,73 @@ def _least_documents(least: dict[bytes, int], window: int) -> dict[bytes, np.nda
     return {text: found[at:at + len(text) - window + 1] for text, at in begin.items()}
 
 
-def _earlier_windows(strings: pa.Table, window: int) -> list[tuple[int, int, int, int]]:
+def _shared_runs(texts: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows whose hash occurs more than once: string, first window in the joined texts, place after the last."""
+    raw, lengths = b"".join(texts), np.array([len(t) for t in texts], dtype=np.int64)
+    begin = np.cumsum(lengths) - lengths
+    hashes = string_hashes(np.frombuffer(raw + bytes(window + 8), dtype=np.uint8), len(raw), window)
+    windows = lengths - window + 1
+    before = np.cumsum(windows) - windows
+    at = np.arange(int(windows.sum())) + np.repeat(begin - before, windows)
+    hashes = hashes[at]
+    order = np.argsort(hashes)
+    same = np.diff(hashes[order]) == 0
+    again = np.zeros(len(raw) + 2, dtype=np.int8)
+    again[at[order[1:][same]] + 1] = again[at[order[:-1][same]] + 1] = 1
+    edges = np.flatnonzero(np.diff(again))
+    return np.searchsorted(begin, edges[::2], side="right") - 1, edges[::2], edges[1::2]
+
+
+def _earlier_windows(strings: pa.Table, window: int) -> np.ndarray:
     """Places of the windows that a document with a smaller id holds too.
 
     A string's first place in a block is that of its least document there.
+    Windows whose hash occurs once are held by no other string.  Of the others,
+    equal runs are looked up, and suffix arrays compare different runs that meet.
     """
-    texts, blocks, least = (strings.column(c).to_pylist() for c in ("text", "block", "least"))
-    places = [np.frombuffer(p, dtype="<i4").reshape(-1, 2).tolist() for p in strings.column("places").to_pylist()]
-    groups: dict[int, dict[bytes, list[int]]] = defaultdict(lambda: defaultdict(list))
-    for row, minimiser in enumerate(strings.column("minimiser").to_pylist()):
-        groups[minimiser][texts[row]].append(row)
-    found = []
-    for rows_by_text in groups.values():
-        first = {text: min([least[r] for r in rows]) for text, rows in rows_by_text.items()}
-        by_window = _least_documents(first, window) if len(first) > 1 else None
-        for text, rows in rows_by_text.items():
-            number = len(text) - window + 1
-            for row in rows:
-                block, own = blocks[row], places[row][0][0]
-                earlier = first[text] < least[row]
-                for doc, start in places[row]:
-                    if earlier or doc != own:
-                        found.append((block, doc, start, number))
-                    elif by_window is not None:
-                        held = np.concatenate([[0], by_window[text] < least[row], [0]])
-                        edges = np.flatnonzero(np.diff(held)).tolist()
-                        found += [(block, doc, start + a, b - a) for a, b in zip(edges[::2], edges[1::2])]
-    return found
+    texts, packed = strings.column("text").to_pylist(), strings.column("places").to_pylist()
+    minimiser, block, least = (strings.column(c).to_numpy() for c in ("minimiser", "block", "least"))
+    raw, lengths = b"".join(texts), np.array([len(t) for t in texts])
+    begin = np.cumsum(lengths) - lengths
+    row, start, end = _shared_runs(texts, window)
+
+    numbers: dict[tuple[int, bytes], int] = {}
+    run = np.array([numbers.setdefault((m, raw[a:b]), len(numbers)) for m, a, b in
+                    zip(minimiser[row].tolist(), start.tolist(), (end + window - 1).tolist())], dtype=np.int64)
+    first = np.full(len(numbers), np.iinfo(np.int64).max)
+    np.minimum.at(first, run, least[row])
+    meeting: dict[int, dict[bytes, int]] = defaultdict(dict)
+    runs = list(numbers)
+    for i in np.unique(_shared_runs([text for _, text in runs], window)[0]).tolist():
+        m, text = runs[i]
+        meeting[m][text] = int(first[i])
+    by_window = {}
+    for m, documents in meeting.items():
+        if len(documents) > 1:
+            by_window.update({numbers[m, text]: held for text, held in _least_documents(documents, window).items()})
+
+    whole = first[run] < least[row]  # an earlier document holds the whole run
+    parts = [np.stack([row, start - begin[row], end - start], axis=1)[whole]]
+    different = np.zeros(len(numbers), dtype=bool)
+    different[list(by_window)] = True
+    for i in np.flatnonzero(different[run] & ~whole).tolist():
+        edges = np.flatnonzero(np.diff(np.concatenate([[0], by_window[run[i]] < least[row[i]], [0]])))
+        if len(edges):
+            parts.append(np.stack([np.full(len(edges) // 2, row[i]), edges[::2] + start[i] - begin[row[i]], edges[1::2] - edges[::2]], axis=1))
+    part = np.concatenate(parts)
+    part = part[np.argsort(part[:, 0], kind="stable")]
+
+    places = np.frombuffer(b"".join(packed), dtype="<i4").reshape(-1, 2).astype(np.int64)
+    n_places = np.array([len(p) // 8 for p in packed])
+    of = np.repeat(np.arange(len(texts)), n_places)
+    own = places[:, 0] == places[np.cumsum(n_places) - n_places, 0][of]
+    copies = np.column_stack([block[of], places, lengths[of] - window + 1])[~own]
+    of, places = of[own], places[own]
+    low, high = np.searchsorted(part[:, 0], of), np.searchsorted(part[:, 0], of, side="right")
+    times = high - low
+    held = part[np.arange(int(times.sum())) + np.repeat(low - np.cumsum(times) + times, times)]
+    of, places = np.repeat(of, times), np.repeat(places, times, axis=0)
+    return np.concatenate([copies, np.column_stack([block[of], places[:, 0], places[:, 1] + held[:, 1], held[:, 2]])])
 
 
 def _whole_characters(text: bytes, gone: np.ndarray) -> np.ndarray:
