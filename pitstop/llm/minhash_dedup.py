@@ -123,6 +123,9 @@ def _resembling(rows: DataFrame, n_rows: int, least: float) -> DataFrame:
 
 def _common(shingles: np.ndarray, text: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Number of shingles that each text of ``left`` has in common with each of ``right``, both in ascending order."""
+    common = np.zeros((len(left), len(right)))
+    if not common.size:
+        return common
     row = np.stack([np.minimum(np.searchsorted(side, text), len(side) - 1) for side in (left, right)])
     row[0, left[row[0]] != text] = row[1, right[row[1]] != text] = -1
     some = np.flatnonzero((row >= 0).any(axis=0))
@@ -130,7 +133,6 @@ def _common(shingles: np.ndarray, text: np.ndarray, left: np.ndarray, right: np.
     some, column = some[times[column] > 1], column[times[column] > 1]
     order = np.argsort(column)
     some, column = some[order], np.cumsum(np.diff(column[order], prepend=column[order[:1]]) > 0)
-    common = np.zeros((len(left), len(right)))
     for start in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
         low, high = np.searchsorted(column, [start, start + _COLUMNS])
         held = [np.zeros((len(side), min(_COLUMNS, int(column[-1]) + 1 - start)), dtype=np.float32) for side in (left, right)]
