@@ -3,7 +3,8 @@
 ``STAGES`` lists the steps in order.  Each takes the documents that the step
 before kept and returns documents with the same columns, until the last one
 places their tokens in sequences.  ``run`` applies them to a folder of tables
-and stores every step's result, so a failed run loses one step at most.
+and stores every step's result, so a lost executor costs only its tasks.  A run
+that stops altogether begins anew.
 
 Columns with null values, empty texts, repeated rows and additional columns
 pass through; an empty table gives an empty result.
@@ -81,9 +82,10 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     follows the new text.  A character that is repeated only in part stays.
     """
     columns = [c for c in docs.columns if c != "text"]
-    left = remove_earlier_strings(docs.withColumn("no_text", F.col("text").isNull()), carry=(*columns, "no_text"),
+    no_text = "no_text" + "_" * max(map(len, docs.columns))  # longer than any other name
+    left = remove_earlier_strings(docs.withColumn(no_text, F.col("text").isNull()), carry=(*columns, no_text),
                                   whole_characters=True)
-    text = F.when(~F.col("carried.no_text"), F.col("kept").cast("string"))
+    text = F.when(~F.col(f"carried.{no_text}"), F.col("kept").cast("string"))
     new = {"text": text, "n_chars": F.when(F.col("n_removed") > 0, F.length(text)).otherwise(F.col("carried.n_chars"))}
     return left.select([new[c].cast(docs.schema[c].dataType).alias(c) if c in new else F.col(f"carried.`{c}`")
                         for c in docs.columns])
