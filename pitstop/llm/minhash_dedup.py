@@ -122,7 +122,10 @@ def _resembling(rows: DataFrame, n_rows: int, least: float) -> DataFrame:
 
 
 def _common(shingles: np.ndarray, text: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Number of shingles that each text of ``left`` has in common with each of ``right``, both in ascending order."""
+    """Number of shingles that each text of ``left`` has in common with each of ``right``, both in ascending order.
+
+    What a text has in common with itself is not counted in full.
+    """
     common = np.zeros((len(left), len(right)))
     if not common.size:
         return common

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 # Names that the operators might use for columns of their own.
-CLASHING = ("id", "row", "n", "block", "bucket", "carried", "kept", "score", "group", "component_id", "length", "shard")
+CLASHING = ("no_text", "id", "row", "n", "block", "bucket", "carried", "kept", "score", "group", "component_id", "length", "shard")
 
 
 def invented_texts(seed: int = 3, n: int = 60) -> list[str | None]:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 
-from pitstop.llm import buckets, queries
+from pitstop.llm import buckets, minhash_dedup, queries
 from pitstop.llm.components import connected_components
 from pitstop.llm.embedding_dedup import link_similar_vectors
 from pitstop.llm.exact_dedup import group_equal_texts
@@ -47,6 +47,18 @@ def test_similar_documents(spark, block_rows, k):
     assert found == {i: (len(s), root[i], root[i] == i) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("columns", [7, 1 << 13])
+def test_common_shingles(monkeypatch, columns):
+    monkeypatch.setattr(minhash_dedup, "_COLUMNS", columns)
+    rng = np.random.default_rng(4)
+    sets = [np.unique(rng.integers(0, 60, n)).astype(np.uint64) for n in (0, 1, 5, 30, 30, 80, 200, 0, 40)]
+    shingles, text = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    for left, right in (([0, 1, 3, 6], [2, 4, 5, 7, 8]), (range(9), range(9)), ([], [1, 2]), ([0], [7])):
+        found = minhash_dedup._common(shingles, text, np.array(left, dtype=int), np.array(right, dtype=int))
+        for (i, a), (j, b) in product(enumerate(left), enumerate(right)):
+            assert a == b or found[i, j] == len(np.intersect1d(sets[a], sets[b]))
+
+
 def test_similar_vectors(spark, block_rows):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(12, 16))
