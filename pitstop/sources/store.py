@@ -6,7 +6,7 @@ Snapshot layout::
     <root>/features/training_sets/<domain>/snapshot_date=YYYY-MM-DD/...
     <root>/history/<entity>/
     <root>/registry/feature_metadata.json/
-    <root>/audit/quality_reports/snapshot_date=YYYY-MM-DD/
+    <root>/audit/quality_reports/snapshot_date=YYYY-MM-DD/entity=…/
 
 Offline-store layout (the same rows, other partition columns)::
 
