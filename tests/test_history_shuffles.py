@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from pitstop.operators.history import shopper_backfill
+from pitstop.operators.quality import compare_copies
 from pitstop.plans import snapshots
 from pitstop.plans.workspace import Tables
 from pitstop.sources import store
@@ -32,8 +34,6 @@ def test_each_file_of_a_date_holds_one_range_of_ids(spark, scratch_dir, monkeypa
 
 
 def test_layouts_are_exported_and_compared_without_shuffling_rows(spark, scratch_dir):
-    from pitstop.operators.quality import compare_copies
-
     rows = spark.range(1000).selectExpr("cast(id as string) entity_id", "date'2025-06-01' snapshot_date", "id * 2 value")
     rows.write.parquet(f"{scratch_dir}/rows")
     rows = spark.read.parquet(f"{scratch_dir}/rows")
@@ -41,3 +41,10 @@ def test_layouts_are_exported_and_compared_without_shuffling_rows(spark, scratch
     assert [tuple(r)[1:] for r in compared.collect()] == [(1000, 1000, 0)]
     final = compared._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert "hashpartitioning(entity_id" not in final
+
+
+def test_dates_far_apart_equal_those_of_a_daily_backfill(spark):
+    t, dates = Tables(spark, data_dir("sf0.001")), ["2025-04-01", "2025-04-20", "2025-06-01"]
+    run = (t.dim_shoppers, t.fact_orders, dates[0], dates[-1], "2025-07-01 03:00:00")
+    daily = shopper_backfill(*run).where(F.col("snapshot_date").cast("string").isin(dates))
+    assert compare_copies(daily, shopper_backfill(*run, dates=dates), "snapshot_date", []).agg(F.sum("n_differing")).first()[0] == 0
