@@ -122,3 +122,12 @@ def test_lookup_reads_only_files_that_can_hold_the_ids(spark):
     found = storage.shopper_snapshot_lookup(spark, tables, n_cases=3).collect()
     n = spark.read.parquet(f"{store_root(spark, tables, 'shopper_snapshot_lookup')}/audit/lookups").first()
     assert 0 < len(found) <= 3 and 0 < n.n_files_read <= 3 < n.n_files
+
+
+def test_rows_dealt_to_tasks_are_stored_as_they_lie(spark, scratch_dir):
+    ids = ["c", "a", "b"]
+    rows = spark.createDataFrame([(i, d) for i in ids for d in ("2025-06-01", "2025-06-02")], "entity_id string, snapshot_date string").coalesce(1)
+    rows = rows.withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
+    assert store.write_snapshot(rows, scratch_dir, "shopper", dealt=True) == 6
+    for folder in (store.feature_path(scratch_dir, "shopper") + "/snapshot_date=2025-06-02",):
+        assert [r.entity_id for r in spark.read.parquet(folder).collect()] == ids
