@@ -245,7 +245,7 @@ def export_offline(df: DataFrame, root: str, entity: str) -> int:
     """Rewrite snapshot rows into ``offline/<entity>/year=YYYY/month=MM/day=DD``.
 
     Month and day are zero-padded text, as the offline store expects.  Rows
-    stay in the tasks that read them and are only sorted there.
+    stay in the tasks that read them, in the order of the stored files.
     """
     d = F.col("snapshot_date")
     out = (
@@ -254,7 +254,7 @@ def export_offline(df: DataFrame, root: str, entity: str) -> int:
         .withColumn("day", F.date_format(d, "dd"))
     )
     keys = ["year", "month", "day"]
-    return write_partitions(out.sortWithinPartitions(*keys, "entity_id"), offline_path(root, entity), keys, presorted=True)
+    return write_partitions(out, offline_path(root, entity), keys, presorted=True)
 
 
 def read_offline(spark: SparkSession, root: str, entity: str, schema: T.StructType) -> DataFrame:

@@ -129,5 +129,7 @@ def test_rows_dealt_to_tasks_are_stored_as_they_lie(spark, scratch_dir):
     rows = spark.createDataFrame([(i, d) for i in ids for d in ("2025-06-01", "2025-06-02")], "entity_id string, snapshot_date string").coalesce(1)
     rows = rows.withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
     assert store.write_snapshot(rows, scratch_dir, "shopper", dealt=True) == 6
-    for folder in (store.feature_path(scratch_dir, "shopper") + "/snapshot_date=2025-06-02",):
+    store.export_offline(rows, scratch_dir, "shopper")
+    for folder in (store.feature_path(scratch_dir, "shopper") + "/snapshot_date=2025-06-02",
+                   store.offline_path(scratch_dir, "shopper") + "/year=2025/month=06/day=02",):
         assert [r.entity_id for r in spark.read.parquet(folder).collect()] == ids
