@@ -273,7 +273,7 @@ def export_sources(df: DataFrame, root: str, entity: str) -> int:
     """Write snapshot rows as an event source partitioned by ``event_timestamp`` (a date), from the tasks that read them."""
     out = df.withColumnRenamed("snapshot_date", "event_timestamp")
     keys = ["event_timestamp"]
-    return write_partitions(out.sortWithinPartitions(*keys, "entity_id"), sources_path(root, entity), keys, presorted=True)
+    return write_partitions(out, sources_path(root, entity), keys, presorted=True)
 
 
 def read_sources(spark: SparkSession, root: str, entity: str) -> DataFrame:

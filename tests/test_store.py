@@ -130,6 +130,8 @@ def test_rows_dealt_to_tasks_are_stored_as_they_lie(spark, scratch_dir):
     rows = rows.withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
     assert store.write_snapshot(rows, scratch_dir, "shopper", dealt=True) == 6
     store.export_offline(rows, scratch_dir, "shopper")
+    store.export_sources(rows, scratch_dir, "shopper")
     for folder in (store.feature_path(scratch_dir, "shopper") + "/snapshot_date=2025-06-02",
-                   store.offline_path(scratch_dir, "shopper") + "/year=2025/month=06/day=02",):
+                   store.offline_path(scratch_dir, "shopper") + "/year=2025/month=06/day=02",
+                   store.sources_path(scratch_dir, "shopper") + "/event_timestamp=2025-06-02"):
         assert [r.entity_id for r in spark.read.parquet(folder).collect()] == ids
