@@ -159,14 +159,16 @@ def credit_maturity(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_shoppers(current: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per merchant and month: exact order count and a HyperLogLog++ shopper estimate.
+def approx_distinct_shoppers(current: DataFrame, log2_size: int = 14) -> DataFrame:
+    """Per merchant and month: exact order count and a HyperLogLog shopper estimate.
 
-    Each task keeps a fixed-size sketch per group and sketches merge, so a
-    hot merchant costs no more memory than any other.
+    A sketch is as small as its group until that has thousands of shoppers, and
+    then keeps its size; its typical error is ``1.04 / sqrt(2 ** log2_size)``.
+    Tasks hold few sketches at a time and sketches merge, so neither many
+    merchants nor a hot one take much memory.
     """
     o = current.where(F.col("merchant_id").isNotNull() & F.col("created_at").isNotNull())
     return o.groupBy("merchant_id", F.trunc(F.to_date("created_at"), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("n_orders"),
-        F.approx_count_distinct("shopper_uuid", rsd).cast("double").alias("n_shoppers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("shopper_uuid", log2_size)).cast("double").alias("n_shoppers"),
     )

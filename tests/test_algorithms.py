@@ -69,6 +69,12 @@ def test_approx_distinct_within_five_percent(spark):
     assert abs(got["m1"] - 3000) <= 150 and abs(got["m2"] - 7) <= 0.35
 
 
+def test_shopper_sketches_do_not_fill_memory_however_many_merchants(spark):
+    df = spark.range(10).selectExpr("id order_id", "'u' shopper_uuid", "string(id) merchant_id", "timestamp_ntz'2025-01-05 10:00:00' created_at")
+    plan = approx_distinct_shoppers(df)._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in plan  # holds few groups at a time, and sorts the rest
+
+
 def test_landing_parsers(spark):
     # made-up landed values in every accepted and rejected shape
     rows = [("  ORD-0042 ", "2025-12-18 03:38:48", " 12,50 ", " Yes"), ("", "2025-12-18T03:38:48Z", "N/A", "false"),
