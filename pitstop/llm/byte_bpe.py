@@ -3,7 +3,8 @@
 The distinct pieces of many texts are encoded together.  An inverted index
 maps each mergeable pair to the places where it stands; merges are applied to
 all these places at once in rank order, and each merge only looks up the two
-pairs it creates with its neighbours.  Pieces are remembered across texts.
+pairs it creates with its neighbours.  Words and pairs are remembered across
+texts, up to numbers that keep the memory of a task the same for any input.
 
 Null and empty texts have no ids.  Rows are independent: repeated rows and ids
 give repeated results.
@@ -29,7 +30,8 @@ from pitstop.llm.batches import text_slices, texts_of, unknown
 # The split pattern that goes with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CACHED_PIECES = 1_000_000
+CACHED_WORDS = 400_000
+CACHED_PAIRS = 1_000_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -141,9 +143,6 @@ class MergeReplay:
         return ([first] if first else []) + [" " + w for w in rest]
 
     def _learn(self, words: set[str]) -> None:
-        if len(self.known) >= CACHED_PIECES:
-            self.known.clear()
-            self.pairs = self._byte_pairs()
         parts = {w: self.pattern.findall(w) for w in words}
         pieces = sorted({p for found in parts.values() for p in found})
         ids = dict(zip(pieces, self.merge_all([p.encode() for p in pieces])))
@@ -153,8 +152,13 @@ class MergeReplay:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
         words = [self._words(t) for t in texts]
-        if new := unknown(words, self.known):
-            self._learn(new if len(self.known) < CACHED_PIECES else set().union(*words))
+        new = unknown(words, self.known)
+        if len(self.known) + len(new) > CACHED_WORDS:  # go on with the words of these texts
+            self.known = {w: self.known[w] for w in set().union(*words) - new}
+        if len(self.pairs) > CACHED_PAIRS:
+            self.pairs = self._byte_pairs()
+        if new:
+            self._learn(new)
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 

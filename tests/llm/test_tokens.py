@@ -10,7 +10,8 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from pitstop.llm.byte_bpe import PATTERN, decode_ids, encode_texts, read_ranks
+from pitstop.llm import byte_bpe
+from pitstop.llm.byte_bpe import PATTERN, MergeReplay, decode_ids, encode_texts, read_ranks
 from pitstop.llm.packing import cut_pieces, pack_pieces
 from pitstop.llm.token_counts import count_tokens, longest_prefix, tokens_in_prefix
 from tests.llm.cases import documents, invented_texts
@@ -58,6 +59,16 @@ def test_byte_level_ids_equal_the_library_and_decode_to_the_text(docs, texts):
         assert bytes(r.decoded).decode() == texts[r.doc_id]
 
 
+def test_few_remembered_words_give_the_same_ids(monkeypatch):
+    texts = [f"word{i} and another{i % 7}" for i in range(60)]
+    expected = MergeReplay(RANKS).encode(texts)
+    monkeypatch.setattr(byte_bpe, "CACHED_WORDS", 10)
+    monkeypatch.setattr(byte_bpe, "CACHED_PAIRS", 10)
+    replay = MergeReplay(RANKS)
+    assert [replay.encode([t])[0] for t in texts] == expected
+    assert len(replay.known) <= 13
+
+
 def test_packing_places_every_token_once(docs, texts):
     library, capacity = Tokenizer.from_file(WORD_BPE), 256
     rows = pack_pieces(cut_pieces(docs, WORD_BPE, capacity), capacity).collect()
