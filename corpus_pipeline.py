@@ -54,8 +54,8 @@ def step(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality model rejects."""
     model = queries.quality_model(spark, sf_dir, docs)
-    rows = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
-    return score_quality(rows, model).where(F.col("quality_score") >= queries.GOOD_SCORE).select("doc.*")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    return score_quality(rows, model, "doc.text").where(F.col("quality_score") >= queries.GOOD_SCORE).select("doc.*")
 
 
 @step

@@ -15,7 +15,7 @@ scores are 0.5.  Rows are scored independently, so repeated rows score alike.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -180,12 +180,15 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, id_column: str = "doc_
 
 
 def score_quality(docs: DataFrame, model: AttentionModel, text_column: str = "text") -> DataFrame:
-    """Add ``quality_score`` (0 to 1, higher for better texts) to each row of ``docs``."""
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name != "quality_score")
+    """Add ``quality_score`` (0 to 1, higher for better texts) to each row of ``docs``.
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, text_column, 1 << 20):
-            score = pa.array(model.score(texts_of(batch, text_column)))
-            yield pa.record_batch([*batch.columns, score], names=[*batch.schema.names, "quality_score"])
-
-    return docs.drop("quality_score").mapInArrow(run, f"{fields}, quality_score double")
+    Only the texts go to Python and only the scores come back.
+    """
+    @F.arrow_udf("double")
+    def quality(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            parts = text_slices([pa.record_batch([column], names=["text"])], "text", 1 << 20)
+            yield pa.array(np.concatenate([np.zeros(0), *(model.score(texts_of(part, "text")) for part in parts)]))
+
+    # not deterministic for the optimiser, which would otherwise score a text again for each use of its score
+    return docs.withColumn("quality_score", quality.asNondeterministic()(F.col(text_column)))
