@@ -1,10 +1,11 @@
 """Byte-level BPE encoding and decoding by replaying the vocabulary's merges.
 
-The distinct pieces of many texts are encoded together.  An inverted index
-maps each mergeable pair to the places where it stands; merges are applied to
-all these places at once in rank order, and each merge only looks up the two
-pairs it creates with its neighbours.  Words and pairs are remembered across
-texts, up to numbers that keep the memory of a task the same for any input.
+The distinct pieces of many texts are encoded together.  Short ones are rows of
+a matrix, and each step applies the best merge of every row.  For long ones an
+inverted index maps each mergeable pair to the places where it stands; merges
+are applied to all these places at once in rank order, and each merge only looks
+up the two pairs it creates with its neighbours.  Words and pairs are remembered
+across texts, up to numbers that keep the memory of a task the same for any input.
 
 Null and empty texts have no ids.  Rows are independent: repeated rows and ids
 give repeated results.
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
@@ -32,6 +34,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 CACHED_WORDS = 400_000
 CACHED_PAIRS = 1_000_000
+SHORT = 48  # bytes of a piece that merges as a row
+ROWS = 8192
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -57,6 +61,7 @@ class MergeReplay:
         self.uneven = re.compile(r"\s | \s")
         self.by_words = pattern == PATTERN
         self.pairs = self._byte_pairs()
+        self.pair_keys, self.pair_ranks = self._all_pairs()
         self.known: dict[str, bytes] = {}
 
     def _byte_pairs(self) -> dict[tuple[int, int], int]:
@@ -68,6 +73,65 @@ class MergeReplay:
                 pairs[int(self.single[token[0]]), int(self.single[token[1]])] = rank
         return pairs
 
+    def _all_pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted keys of all pairs of tokens that merge, and the ranks they merge into."""
+        ranks = self.ranks
+        found = np.array([(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items() for i in range(1, len(t))
+                          if t[:i] in ranks and t[i:] in ranks], dtype=np.int64).reshape(-1, 3)
+        keys = self._pair_key(found[:, 0], found[:, 1])
+        order = np.argsort(keys)
+        return keys[order], found[order, 2]
+
+    def _pair_key(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """One number for each pair; a pair with the -1 after a piece's end has that of no other."""
+        return left * (len(self.tokens) + 1) + right + 1
+
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Ranks that pairs merge into; the number of tokens where they do not merge."""
+        keys = self._pair_key(left, right)
+        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+        return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], len(self.tokens))
+
+    def merge_rows(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of each piece as little-endian 32-bit integers, for pieces of about equal, small length."""
+        lengths = np.array([len(p) for p in pieces])
+        ids = np.full((len(pieces), lengths.max() + 1), -1, dtype=np.int64)
+        ids[np.arange(ids.shape[1]) < lengths[:, None]] = self.single[np.frombuffer(b"".join(pieces), dtype=np.uint8)]
+        ranks = self._ranks_of(ids[:, :-1], ids[:, 1:])
+        rows, out = np.arange(len(pieces)), [b""] * len(pieces)
+        while len(rows):
+            at = ranks.argmin(axis=1)
+            rank = ranks[np.arange(len(rows)), at]
+            done = rank == len(self.tokens)
+            if done.any():
+                left = ids[done]
+                data, ends = left[left >= 0].astype("<i4").tobytes(), (4 * np.cumsum((left >= 0).sum(axis=1))).tolist()
+                for row, start, end in zip(rows[done].tolist(), [0, *ends], ends):
+                    out[row] = data[start:end]
+                ids, ranks, rows, at, rank = ids[~done], ranks[~done], rows[~done], at[~done], rank[~done]
+            # Every row that is left loses one id, so the rows stay equally long.
+            n, here = len(rows), np.arange(len(rows))
+            ids[here, at] = rank
+            ids = ids[np.arange(ids.shape[1]) != at[:, None] + 1].reshape(n, ids.shape[1] - 1)
+            ranks = ranks[np.arange(ranks.shape[1]) != at[:, None]].reshape(n, ranks.shape[1] - 1)
+            after = at < ranks.shape[1]
+            ranks[here[after], at[after]] = self._ranks_of(rank[after], ids[here[after], at[after] + 1])
+            before = at > 0
+            ranks[here[before], at[before] - 1] = self._ranks_of(ids[here[before], at[before] - 1], rank[before])
+        return out
+
+    def merge(self, pieces: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of each distinct piece as little-endian 32-bit integers."""
+        pieces = sorted(pieces, key=len)
+        n_short = bisect_right(pieces, SHORT, key=len)
+        out: dict[bytes, bytes] = {}
+        for start in range(0, n_short, ROWS):
+            some = pieces[start:min(start + ROWS, n_short)]
+            out.update(zip(some, self.merge_rows(some)))
+        if long := pieces[n_short:]:
+            out.update(zip(long, self.merge_all(long)))
+        return out
+
     def _rank(self, left: int, right: int) -> int:
         """Id of the token that two neighbours merge into, or -1."""
         rank = self.ranks.get(self.tokens[left] + self.tokens[right], -1)
@@ -144,10 +208,11 @@ class MergeReplay:
 
     def _learn(self, words: set[str]) -> None:
         parts = {w: self.pattern.findall(w) for w in words}
-        pieces = sorted({p for found in parts.values() for p in found})
-        ids = dict(zip(pieces, self.merge_all([p.encode() for p in pieces])))
+        pieces = {p: p.encode() for found in parts.values() for p in found}
+        merged = self.merge(list(pieces.values()))
+        ids = {p: merged[data] for p, data in pieces.items()}
         for word, found in parts.items():
-            self.known[word] = b"".join([ids[p] for p in found])
+            self.known[word] = ids[found[0]] if len(found) == 1 else b"".join([ids[p] for p in found])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""

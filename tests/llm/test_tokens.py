@@ -69,6 +69,15 @@ def test_few_remembered_words_give_the_same_ids(monkeypatch):
     assert len(replay.known) <= 13
 
 
+def test_short_pieces_merge_as_rows_in_the_order_of_the_library(monkeypatch):
+    replay = MergeReplay(RANKS)
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=replay.ranks, special_tokens={})
+    monkeypatch.setattr(replay, "merge_all", None)  # short pieces do without the index of long ones
+    pieces = ["a" * n for n in range(1, 49)] + [x * 4 for x in ("banana", "anna", "nanab", "é漢")] + ["x", " the", "mississippi"]
+    for piece, ids in replay.merge([p.encode() for p in pieces]).items():
+        assert np.frombuffer(ids, dtype="<i4").tolist() == library.encode_ordinary(piece.decode())
+
+
 def test_packing_places_every_token_once(docs, texts):
     library, capacity = Tokenizer.from_file(WORD_BPE), 256
     rows = pack_pieces(cut_pieces(docs, WORD_BPE, capacity), capacity).collect()
