@@ -29,8 +29,9 @@ from pitstop.llm.batches import text_slices, texts_of, unknown
 from pitstop.llm.stored import StoredTables
 from pitstop.llm.word_bpe import WordTokenizer
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 SHARD_PIECES = 12_000
+ROWS_OUT = 1000  # rows that return from a task at once, so that long pieces do not fill its memory
 LOOSE = 1 / 64  # share of a sequence that may stay empty in the first pass
 
 
@@ -43,10 +44,10 @@ class _WordIds:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [self.tokenizer.words(t) for t in texts]
-        if new := unknown(words, self.known):
-            if len(self.known) >= CACHED_WORDS:
-                self.known.clear()
-                new = set().union(*words)
+        new = unknown(words, self.known)
+        if len(self.known) + len(new) > CACHED_WORDS:  # go on with the words of these texts that came before too
+            self.known = {w: self.known[w] for w in set().union(*words) - new}
+        if new:
             self.known.update(self.tokenizer.encode_words(new))
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
@@ -142,7 +143,7 @@ def _pack_where_they_lie(pieces: DataFrame, capacity: int, schema: str) -> DataF
         for batch in chain(batches, [None]):
             held += [batch] if batch is not None else []
             if held and (batch is None or sum(b.num_rows for b in held) >= SHARD_PIECES):
-                yield from _place(pa.Table.from_batches(held), capacity, first).to_batches()
+                yield from _place(pa.Table.from_batches(held), capacity, first).to_batches(ROWS_OUT)
                 first += sum(b.num_rows for b in held)
                 held = []
 
@@ -170,7 +171,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     tables = StoredTables(pieces.sparkSession, "packing")
     rows = pieces.drop("sequence_id", "offset", "gap", "shard")
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields), "sequence_id long, offset long, gap long"])
-    packed = tables.save(_pack_where_they_lie(rows, capacity, schema))
+    # Saved first, so that no executor runs the Python processes of two steps at once.
+    packed = tables.save(_pack_where_they_lie(tables.save(rows), capacity, schema))
     loose = F.col("gap") > capacity * LOOSE
     again = _pack_again(packed.where(loose), capacity, schema).withColumn("sequence_id", -1 - F.col("sequence_id"))
     return packed.where(~loose).unionByName(tables.save(again)).drop("gap")

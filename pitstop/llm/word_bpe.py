@@ -89,7 +89,7 @@ class WordTokenizer:
         out: dict[str, bytes] = {}
         for i in range(0, len(words), 1000):
             some = words[i:i + 1000]
-            ids = np.array(self.library.encode(" ".join(some), add_special_tokens=False).ids, dtype="<u4")
+            ids = np.array(self.library.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, dtype="<u4")
             ends = 4 * (np.flatnonzero(self._final[ids]) + 1)
             if len(ends) != len(some):  # the library sees other letters than Python
                 out |= self._encode_each(some)

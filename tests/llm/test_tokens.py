@@ -10,7 +10,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from pitstop.llm import byte_bpe
+from pitstop.llm import byte_bpe, packing
 from pitstop.llm.byte_bpe import PATTERN, MergeReplay, decode_ids, encode_texts, read_ranks
 from pitstop.llm.packing import cut_pieces, pack_pieces
 from pitstop.llm.token_counts import count_tokens, longest_prefix, tokens_in_prefix
@@ -78,6 +78,16 @@ def test_short_pieces_merge_as_rows_in_the_order_of_the_library(monkeypatch):
         assert np.frombuffer(ids, dtype="<i4").tolist() == library.encode_ordinary(piece.decode())
 
 
+def test_packing_remembers_frequent_words_only(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_WORDS", 10)
+    encoder, library = packing._WordIds(WORD_BPE), Tokenizer.from_file(WORD_BPE)
+    for i in range(40):
+        text = f"often seen word{i} rare{i}"
+        ids = np.frombuffer(encoder.encode([text])[0], dtype="<u4").tolist()
+        assert ids == library.encode(text, add_special_tokens=False).ids
+        assert len(encoder.known) <= 10 and "often" in encoder.known
+
+
 def test_packing_places_every_token_once(docs, texts):
     library, capacity = Tokenizer.from_file(WORD_BPE), 256
     rows = pack_pieces(cut_pieces(docs, WORD_BPE, capacity), capacity).collect()
