@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from pitstop.functions.dates import snapshot_cut_date
 from pitstop.operators.asof import daily_snapshot_join
-from pitstop.operators.entities import MERCHANT_FEATURES, ORDER_FEATURES, SHOPPER_FEATURES
-from pitstop.operators.history import merchant_backfill, shopper_backfill
+from pitstop.operators.entities import MERCHANT_FEATURES, ORDER_FEATURES
+from pitstop.operators.history import merchant_backfill, with_shopper_snapshots
 
 
 def feature_requests(spine: DataFrame, spine_key: str, entity_key: str, available_after_hours: int = 2) -> DataFrame:
@@ -27,15 +27,15 @@ def feature_requests(spine: DataFrame, spine_key: str, entity_key: str, availabl
     )
 
 
-def shopper_features_as_of_events(
-    spine: DataFrame, shoppers: DataFrame, orders: DataFrame, start: str, end: str, run_ts: str, **known: DataFrame
+def with_shopper_features(
+    spine: DataFrame, shoppers: DataFrame, orders: DataFrame, start: str, end: str, **known: DataFrame
 ) -> DataFrame:
-    """Shopper daily-snapshot rows for exactly the (shopper, date) pairs of the spine.
+    """The spine with each row's shopper features from the newest daily snapshot available at its event.
 
-    ``known`` may hold what the backfill takes to respect when things became known.
+    ``known`` may hold what the snapshots take to respect when things became known.
     """
-    req = feature_requests(spine, "shopper_uuid", "uuid")
-    return shopper_backfill(shoppers, orders, start, end, run_ts, grid=req, **known)
+    date = snapshot_cut_date(F.col("event_ts"), 2)
+    return with_shopper_snapshots(spine, "shopper_uuid", date, "shopper_snapshot_date", shoppers, orders, start, end, **known)
 
 
 def merchant_features_as_of_events(
@@ -46,18 +46,12 @@ def merchant_features_as_of_events(
     return merchant_backfill(merchants, orders, start, end, run_ts, grid=req, **known)
 
 
-def training_set(
-    spine: DataFrame,
-    shopper_snapshots: DataFrame,
-    merchant_snapshots: DataFrame | None = None,
-    order_snapshot: DataFrame | None = None,
-    key: str = "order_id",
-) -> DataFrame:
-    """Join a spine to shopper (and optionally merchant and order) features."""
-    out = daily_snapshot_join(spine, shopper_snapshots, "shopper_uuid", "event_ts", SHOPPER_FEATURES, "shopper_snapshot_date")
-    if merchant_snapshots is not None:
-        out = daily_snapshot_join(out, merchant_snapshots, "merchant_id", "event_ts", MERCHANT_FEATURES, "merchant_snapshot_date")
-    if order_snapshot is not None:
-        o = order_snapshot.select(F.col("entity_id").cast("long").alias("_oid"), *ORDER_FEATURES)
-        out = out.join(o, out[key] == o["_oid"], "left").drop("_oid")
-    return out
+def with_merchant_features(spine: DataFrame, merchant_snapshots: DataFrame) -> DataFrame:
+    """The spine with each row's merchant features from the daily snapshot available at its event."""
+    return daily_snapshot_join(spine, merchant_snapshots, "merchant_id", "event_ts", MERCHANT_FEATURES, "merchant_snapshot_date")
+
+
+def with_order_features(spine: DataFrame, order_snapshot: DataFrame) -> DataFrame:
+    """The spine with the order features of its ``order_id``."""
+    o = order_snapshot.select(F.col("entity_id").cast("long").alias("_oid"), *ORDER_FEATURES)
+    return spine.join(o, spine["order_id"] == o["_oid"], "left").drop("_oid")
