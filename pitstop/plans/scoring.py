@@ -12,12 +12,15 @@ from pitstop.operators.scoring import auc, logistic_score, model_terms, score_ps
 from pitstop.plans import training as _training
 from pitstop.plans.snapshots import AS_OF, KNOWN_ORDERS_SQL, SHOPPER_FEATURE_SNAPSHOT_SQL, build_shopper_snapshot
 from pitstop.plans.training import (
+    CASE_GRAIN_COLUMNS,
+    EVENT_END,
     ORDER_GRAIN_COLUMNS,
-    build_case_grain_training_set,
     build_order_grain_training_set,
     collection_spine,
     credit_spine,
     fraud_spine,
+    with_features,
+    with_order_versions,
 )
 from pitstop.plans.workspace import Tables, store_root
 
@@ -57,17 +60,31 @@ def fraud_daily_scoring(spark: SparkSession, tables_dir: str, day: str = "2025-0
     return scored.select("order_id", "shopper_uuid", "merchant_id", F.col("event_ts").alias("created_at"), "score")
 
 
-def _training_set_for(t: Tables, domain: str) -> tuple[DataFrame, list[str]]:
-    if domain == "fraud":
-        return build_order_grain_training_set(t, fraud_spine(t)), ["order_id"]
-    if domain == "credit_risk":
-        return build_order_grain_training_set(t, credit_spine(t)), ["order_id"]
-    return build_case_grain_training_set(t, collection_spine(t)), ["case_id"]
+def _stored_scores(spark: SparkSession, scored: DataFrame, tables_dir: str, job: str) -> DataFrame:
+    """Scores as stored by ``job``: a report reads them several times, and features are computed once."""
+    path = f"{store_root(spark, tables_dir, job)}/scores"
+    scored.write.mode("overwrite").option("compression", "zstd").parquet(path)
+    return spark.read.parquet(path)
+
+
+def evaluation_spine(t: Tables, domains: list[str]) -> DataFrame:
+    """The labelled rows of several domains as one spine, so that all take their features in one pass.
+
+    Collection cases have no order and no merchant.
+    """
+    no_order = [F.lit(None).cast("long").alias("order_id"), "shopper_uuid", F.lit(None).cast("string").alias("merchant_id")]
+    spines = {"fraud": fraud_spine, "credit_risk": credit_spine,
+              "debt_collection": lambda tables: collection_spine(tables).select(*no_order, "event_ts", "label")}
+    spine = None
+    for domain in domains:
+        part = spines[domain](t).withColumn("domain", F.lit(domain))
+        spine = part if spine is None else spine.unionByName(part)
+    return spine
 
 
 def model_evaluation_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Area under the ROC curve of each supplied risk model on its domain's training set."""
-    t = Tables(spark, tables_dir)
+    t = with_order_versions(Tables(spark, tables_dir), store_root(spark, tables_dir, "model_evaluation_auc"), EVENT_END)
     versions = (
         t.score_models.where(F.col("model_id").isin(list(DOMAIN_OF_MODEL)))
         .select("model_id", "model_version").distinct().collect()
@@ -75,20 +92,17 @@ def model_evaluation_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     by_domain: dict[str, list[tuple[str, int]]] = {}
     for r in versions:
         by_domain.setdefault(DOMAIN_OF_MODEL[r["model_id"]], []).append((r["model_id"], int(r["model_version"])))
-    parts = []
-    for domain, models in sorted(by_domain.items()):
-        # every version of the domain is scored in the same pass over its training set
-        ts, _ = _training_set_for(t, domain)
-        scores = [
+    rows = with_features(t, evaluation_spine(t, sorted(by_domain) or sorted(DOMAIN_OF_MODEL.values())))
+    scores = F.array().cast("array<struct<model_id:string,model_version:int,score:double>>")
+    for domain, models in by_domain.items():
+        known = rows.select(*(CASE_GRAIN_COLUMNS[1:] if domain == "debt_collection" else ORDER_GRAIN_COLUMNS))
+        scores = F.when(F.col("domain") == domain, F.array(*[
             F.struct(F.lit(model_id).alias("model_id"), F.lit(version).cast("int").alias("model_version"),
-                     logistic_score(ts, model_terms(t.score_models, model_id, version)).alias("score"))
+                     logistic_score(known, model_terms(t.score_models, model_id, version)).alias("score"))
             for model_id, version in sorted(models)
-        ]
-        parts.append(ts.select("label", F.explode(F.array(*scores)).alias("_s")).select(
-            "_s.model_id", "_s.model_version", "_s.score", "label"))
-    scored = parts[0]
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
+        ])).otherwise(scores)
+    scored = rows.select("label", F.inline(scores))
+    scored = _stored_scores(spark, scored, tables_dir, "model_evaluation_auc")
     return auc(scored, ["model_id", "model_version"]).select("model_id", "model_version", "n_rows", "n_positive", "auc")
 
 
