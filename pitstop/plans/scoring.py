@@ -108,11 +108,12 @@ def model_evaluation_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_distribution_drift(spark: SparkSession, tables_dir: str, version: int = 2, base_month: str = "2025-01-01") -> DataFrame:
     """Month by month, how far the fraud model's score distribution moves from the first month."""
-    t = Tables(spark, tables_dir)
+    t = with_order_versions(Tables(spark, tables_dir), store_root(spark, tables_dir, "score_distribution_drift"), EVENT_END)
     ts = build_order_grain_training_set(t, fraud_spine(t))
-    scored = score_table(ts, t.score_models, "fraud_lr", version, ["event_ts"]).withColumn(
-        "event_month", F.trunc(F.to_date("event_ts"), "month")
+    scored = score_table(ts, t.score_models, "fraud_lr", version, ["event_ts"]).select(
+        F.trunc(F.to_date("event_ts"), "month").alias("event_month"), "score"
     )
+    scored = _stored_scores(spark, scored, tables_dir, "score_distribution_drift")
     return score_psi(scored, "event_month", date_lit(base_month)).select("event_month", "n_rows", "mean_score", "psi")
 
 
