@@ -16,11 +16,13 @@ from pitstop.operators.entities import MERCHANT_FEATURES, ORDER_FEATURES, SHOPPE
 from pitstop.operators.models import fit_before, score_from
 from pitstop.operators.scoring import auc
 from pitstop.plans.training import (
+    EVENT_END,
     build_case_grain_training_set,
     build_order_grain_training_set,
     collection_spine,
     credit_spine,
     fraud_spine,
+    with_order_versions,
 )
 from pitstop.plans.workspace import Tables, store_root
 
@@ -46,17 +48,17 @@ def train_and_score(
 
 def fraud_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit a fraud model on orders before May 2025 and score the later orders."""
-    t = Tables(spark, tables_dir)
-    ts = build_order_grain_training_set(t, fraud_spine(t))
     root = store_root(spark, tables_dir, "fraud_model_training")
+    t = with_order_versions(Tables(spark, tables_dir), root, EVENT_END)
+    ts = build_order_grain_training_set(t, fraud_spine(t))
     return train_and_score(spark, ts, ORDER_GRAIN_FEATURES, "order_id", f"{root}/models/fraud")
 
 
 def credit_default_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit a credit default model on decisions before May 2025 and score the later ones."""
-    t = Tables(spark, tables_dir)
-    ts = build_order_grain_training_set(t, credit_spine(t))
     root = store_root(spark, tables_dir, "credit_default_model_training")
+    t = with_order_versions(Tables(spark, tables_dir), root, EVENT_END)
+    ts = build_order_grain_training_set(t, credit_spine(t))
     return train_and_score(spark, ts, ORDER_GRAIN_FEATURES, "order_id", f"{root}/models/credit_risk", kind="gbt")
 
 
