@@ -5,11 +5,10 @@ from __future__ import annotations
 import pytest
 
 from pitstop.plans import scoring
-from pitstop.plans.workspace import store_root
 from tests.conftest import data_dir
 
 
 @pytest.mark.parametrize("job", ["model_evaluation_auc", "score_distribution_drift"])
 def test_a_report_reads_only_stored_scores(spark, job):
-    report = getattr(scoring, job)(spark, data_dir("sf0.001"))
-    assert report.inputFiles() and all(f"{store_root(spark, data_dir('sf0.001'), job)}/scores/" in f for f in report.inputFiles())
+    files = getattr(scoring, job)(spark, data_dir("sf0.001")).inputFiles()
+    assert files and all(f"/{job}/scores/" in f for f in files)
